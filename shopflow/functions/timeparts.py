@@ -66,4 +66,4 @@ def local_hour(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """A DATE for a valid 'yyyy-MM-dd' text, else NULL (31 April is NULL)."""
-    return F.when(text.rlike(LOCAL_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(LOCAL_DATE), F.try_to_date(text, "yyyy-MM-dd"))
