@@ -17,7 +17,7 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 def test_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     got, want = compare(getattr(activity, name)(spark, data_dir), duck(data_dir), reference_sql(name))

@@ -11,7 +11,7 @@ QUERIES = ["agent_log_clean_route", "log_reject_summary", "agent_log_tagging", "
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 def test_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     json_cols = ("value",) if name == "log_collector_intake" else ()
