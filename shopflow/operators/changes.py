@@ -30,13 +30,16 @@ ORDER_OUTPUT = [*ORDER_COLUMNS, "create_date", "create_hour"]
 ORDER_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 
 
-def row_changes(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
+def row_changes(changes: DataFrame, db: str = SHOP_DB, db_pattern: str | None = None) -> DataFrame:
     """Data entries of one database, one row per changed row.
 
     Transaction markers carry no rows and are dropped, as are other
-    databases.  Output: seq, arrival_time, table_name, op, row_index, after.
+    databases: ``db`` names one exactly, or ``db_pattern`` (a regular
+    expression over the whole name) selects several.  Output: seq,
+    arrival_time, table_name, op, row_index, after.
     """
-    entries = changes.where((F.col("entry_type") == "ROWDATA") & (F.col("db_name") == F.lit(db)))
+    in_db = F.col("db_name").rlike(f"^(?:{db_pattern})$") if db_pattern else F.col("db_name") == F.lit(db)
+    entries = changes.where((F.col("entry_type") == "ROWDATA") & in_db)
     return entries.select(
         "seq",
         "arrival_time",
