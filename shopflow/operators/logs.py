@@ -21,24 +21,26 @@ EVENT_TOPIC = "topic_event"
 START_MARKER = "start"
 
 
-def _parsed(line: Column) -> Column:
-    return F.try_parse_json(java_trim(line))
-
-
-def is_json_object(line: Column) -> Column:
-    """True when the trimmed line is one JSON object and nothing else.
+def with_parsed_json(lines: DataFrame) -> DataFrame:
+    """Add ``trimmed`` (the line without edge white space) and ``parsed``.
 
+    ``parsed`` is the line as a Variant when it is exactly one JSON object,
+    else NULL.  Parsing once here spares every later expression a re-parse.
     The brace test rejects text after the object, which the parser would
     otherwise ignore.
     """
-    trimmed = java_trim(line)
-    obj = F.schema_of_variant(F.try_parse_json(trimmed)).startswith("OBJECT")
-    return F.coalesce(obj & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    trimmed = java_trim(F.col("line"))
+    staged = lines.withColumn("trimmed", trimmed).withColumn("parsed", F.try_parse_json(F.col("trimmed")))
+    is_object = (
+        F.schema_of_variant(F.col("parsed")).startswith("OBJECT")
+        & F.col("trimmed").startswith("{")
+        & F.col("trimmed").endswith("}")
+    )
+    return staged.withColumn("parsed", F.when(F.coalesce(is_object, F.lit(False)), F.col("parsed")))
 
 
-def json_type_field(line: Column) -> Column:
-    """The top-level ``type`` value of a JSON line as text (NULL if absent)."""
-    return F.try_variant_get(_parsed(line), "$.type", "string")
+def _type_field() -> Column:
+    return F.try_variant_get(F.col("parsed"), "$.type", "string")
 
 
 def tag_log_type(lines: DataFrame) -> DataFrame:
@@ -47,12 +49,8 @@ def tag_log_type(lines: DataFrame) -> DataFrame:
     Any other type value, a missing key, a non-object or a NULL line gets a
     NULL tag.
     """
-    t = json_type_field(F.col("line"))
-    tagged = lines.select(
-        "seq",
-        F.when(is_json_object(F.col("line")) & t.isin("startup", "event"), t).alias("log_type"),
-        "line",
-    )
+    t = _type_field()
+    tagged = with_parsed_json(lines).select("seq", F.when(t.isin("startup", "event"), t).alias("log_type"), "line")
     return one_per_seq(tagged)
 
 
@@ -63,15 +61,15 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     milliseconds; other keys keep their JSON types and nesting.  ``topic`` is
     ``startup`` for an exact ``"type":"startup"``, else ``event``.
     """
-    accepted = lines.where(is_json_object(F.col("line")))
-    obj = F.try_variant_get(_parsed(F.col("line")), "$", "map<string,variant>")
+    accepted = with_parsed_json(lines).where(F.col("parsed").isNotNull())
+    obj = F.try_variant_get(F.col("parsed"), "$", "map<string,variant>")
     stamped = F.map_concat(
         F.map_filter(obj, lambda k, v: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.parse_json(epoch_millis(F.col("arrival_time")).cast("string"))),
     )
     routed = accepted.select(
         "seq",
-        F.when(json_type_field(F.col("line")) == "startup", "startup").otherwise("event").alias("topic"),
+        F.when(_type_field() == "startup", "startup").otherwise("event").alias("topic"),
         F.to_json(stamped).alias("value"),
         utc_date_of_timestamp(F.col("arrival_time")).alias("arrival_date"),
     )
@@ -80,7 +78,8 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
 
 def collector_rejects(lines: DataFrame) -> DataFrame:
     """Lines the collector cannot accept, one per seq."""
-    return one_per_seq(lines.where(~is_json_object(F.col("line"))).select("seq", "arrival_time", "line"))
+    rejected = with_parsed_json(lines).where(F.col("parsed").isNull())
+    return one_per_seq(rejected.select("seq", "arrival_time", "line"))
 
 
 def check_agent_line(line: Column, marker: str = START_MARKER) -> tuple[Column, Column, Column]:

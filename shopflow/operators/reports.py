@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.timeparts import MS_PER_DAY, utc_date_of_millis
 from shopflow.operators import activity
-from shopflow.operators.common import as_date, hours_of_day, millis_range_of_days
+from shopflow.operators.common import as_date, hours_of_day
 
 # Labels of the three headline numbers, by id.
 METRIC_NAMES = {"dau": "Daily active devices", "new_mid": "New devices", "order_amount": "Ordered amount"}
@@ -28,20 +28,35 @@ def _metric(df: DataFrame, metric_id: str, value) -> DataFrame:
 def daily_totals(startups: DataFrame, orders: DataFrame, day) -> DataFrame:
     """Three rows ``(id, name, value)``: devices, new devices and ordered amount.
 
-    Devices read only the day; new devices read history up to the day's end,
-    since a device is new when it has no launch before the day.
+    Both device numbers come from one pass over launches up to the day's
+    end, since a device is new when it has no launch before the day.
     """
     d = as_date(day)
-    usable = activity.usable(startups)
-    dau = _metric(usable.where(millis_range_of_days(F.col("ts"), [d])), "dau", F.countDistinct("mid"))
-    first_day = (
-        usable.where(F.col("ts") < F.lit(_end_of_day_millis(d)))
+    # One pass over launches up to the day's end: per device, its first day
+    # ever and whether it launched on the day.
+    per_device = (
+        activity.usable(startups)
+        .where(F.col("ts") < F.lit(_end_of_day_millis(d)))
+        .select("mid", utc_date_of_millis(F.col("ts")).alias("log_date"))
         .groupBy("mid")
-        .agg(F.min(utc_date_of_millis(F.col("ts"))).alias("first_day"))
+        .agg(F.min("log_date").alias("first_day"), F.max(F.col("log_date") == F.lit(d)).alias("active"))
     )
-    new = _metric(first_day, "new_mid", F.count_if(F.col("first_day") == F.lit(d)))
+    counts = per_device.agg(
+        F.count_if(F.col("active")).cast("double").alias("dau"),
+        F.count_if(F.col("first_day") == F.lit(d)).cast("double").alias("new_mid"),
+    )
+    devices = counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(m).alias("id"), F.lit(METRIC_NAMES[m]).alias("name"), F.col(m).alias("value"))
+                    for m in ("dau", "new_mid")
+                ]
+            )
+        ).alias("m")
+    ).select("m.*")
     amount = _metric(orders.where(F.col("create_date") == F.lit(d)), "order_amount", F.sum("total_amount"))
-    return dau.unionByName(new).unionByName(amount)
+    return devices.unionByName(amount)
 
 
 def compare_days(spark: SparkSession, hourly: DataFrame, day, date_col: str, hour_col: str, value) -> DataFrame:
