@@ -156,6 +156,18 @@ def line_versions(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
     return lines.where(F.col("id").isNotNull())
 
 
+def order_line_rejects(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
+    """Order-line inserts the sale job cannot use: ``no_id``, else ``no_order_id``."""
+    rows = table_rows(changes, "order_detail", ("INSERT",), db).select(
+        "seq",
+        "row_index",
+        after_value(F.col("after"), "id").alias("id"),
+        after_value(F.col("after"), "order_id").alias("order_id"),
+    )
+    reason = F.when(F.col("id").isNull(), "no_id").when(F.col("order_id").isNull(), "no_order_id")
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).dropDuplicates(["seq", "row_index"])
+
+
 def decode_users(user_rows: DataFrame) -> DataFrame:
     after = F.col("after")
     return user_rows.select(

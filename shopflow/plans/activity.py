@@ -28,6 +28,11 @@ def dau_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dau_by_hour(first_visits_batch(spark, data_dir))
 
 
+def active_devices_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices launched per UTC day and hour."""
+    return activity.active_devices_by_hour(read_table(spark, data_dir, "startup_logs"))
+
+
 def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose first launch in the whole history falls on each day."""
     return activity.new_devices_by_day(read_table(spark, data_dir, "startup_logs"))

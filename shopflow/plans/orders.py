@@ -28,6 +28,11 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.order_rejects(_changes(spark, data_dir))
 
 
+def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line inserts without a line id or an order id, with the reason."""
+    return changes.order_line_rejects(_changes(spark, data_dir))
+
+
 def order_amount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and amount per creation day."""
     return orders.amount_by_day(orders_table(spark, data_dir))

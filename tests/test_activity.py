@@ -13,6 +13,7 @@ QUERIES = [
     "match_device_startups",
     "log_decode_rejects",
     "dau_hour_compare",
+    "active_devices_by_hour",
 ]
 
 

@@ -17,6 +17,7 @@ QUERIES = [
     "order_rejects",
     "latest_users",
     "change_capture_route",
+    "order_line_rejects",
 ]
 
 
