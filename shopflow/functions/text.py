@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters at or below U+0020 count as white space for trimming, as in
-# Java's String.trim; Spark's trim() only strips spaces.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000 to U+0020 count as white space for trimming, as in
+# Java's String.trim; Spark's one-argument trim() only strips spaces.
+EDGE_CHARS = "".join(chr(code) for code in range(0x21))
 
 
 def java_trim(c: Column) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.trim(c, F.lit(EDGE_CHARS))
 
 
 def mask_middle(c: Column) -> Column:

@@ -92,7 +92,7 @@ def check_agent_line(line: Column, marker: str = START_MARKER) -> tuple[Column,
     """
     trimmed = java_trim(line)
     braced = trimmed.startswith("{") & trimmed.endswith("}")
-    parts = F.split(F.regexp_replace(line, r"\|+\z", ""), r"\|")
+    parts = F.split(F.rtrim(line, F.lit("|")), r"\|")
     prefix = java_trim(F.get(parts, 0))
     body = java_trim(F.get(parts, 1))
     is_start = line.contains(marker)
