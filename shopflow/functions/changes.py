@@ -1,7 +1,9 @@
 """Expressions over a change entry's after-image.
 
 An after-image is an array of ``(name, value)`` pairs.  A name may repeat;
-the last pair wins, as when the pairs are applied in order.
+the last pair wins, as when the pairs are applied in order.  The common
+lookups use compiled array functions (field extraction, ``array_position``)
+rather than lambda functions, which Spark evaluates without code generation.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 def after_value(after: Column, name: str) -> Column:
     """Value of the last pair called ``name``; NULL when absent or NULL."""
-    return F.try_element_at(F.filter(after, lambda p: p["name"] == F.lit(name)), F.lit(-1))["value"]
+    from_end = F.array_position(F.reverse(after["name"]), F.lit(name)).cast("int")
+    return F.when(from_end > 0, F.try_element_at(after, -from_end)["value"])
 
 
 def last_pairs(after: Column) -> Column:
@@ -25,5 +28,11 @@ def last_pairs(after: Column) -> Column:
 
 
 def after_image_json(after: Column) -> Column:
-    """The after-image as a JSON object of strings (NULL values kept as null)."""
-    return F.to_json(F.map_from_entries(last_pairs(after)))
+    """The after-image as a JSON object of strings (NULL values kept as null).
+
+    Images whose names are all present and distinct, the usual case, become
+    a map directly; only the others go through the last-pair filter.
+    """
+    names = after["name"]
+    plain = (F.size(F.array_compact(names)) == F.size(names)) & (F.size(F.array_distinct(names)) == F.size(names))
+    return F.to_json(F.map_from_entries(F.when(plain, after).otherwise(last_pairs(after))))

@@ -79,3 +79,27 @@ def test_province_map_lists_every_province(spark):
     provinces = spark.createDataFrame([("1", "A"), ("2", "B")], "province_id string, name string")
     out = sorted(tuple(r) for r in order_ops.sales_by_province(ops.load_orders(df), provinces).collect())
     assert out == [("1", "A", 0, None), ("2", "B", 0, None)]
+
+
+def test_after_image_last_pair_wins(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.changes import after_image_json, after_value
+
+    images = [
+        [("a", "1"), ("b", None)],
+        [("a", "1"), ("b", "2"), ("a", "3")],
+        [(None, "x"), ("a", "1")],
+        [],
+    ]
+    df = spark.createDataFrame(
+        [(i, [{"name": n, "value": v} for n, v in img]) for i, img in enumerate(images)],
+        "i int, after array<struct<name: string, value: string>>",
+    )
+    out = {r.i: (json.loads(r.j), r.a, r.b) for r in df.select("i", after_image_json(F.col("after")).alias("j"), after_value(F.col("after"), "a").alias("a"), after_value(F.col("after"), "b").alias("b")).collect()}
+    assert out[0] == ({"a": "1", "b": None}, "1", None)
+    assert out[1] == ({"a": "3", "b": "2"}, "3", "2")
+    assert out[2] == ({"a": "1"}, "1", None)
+    assert out[3] == ({}, None, None)
