@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.changes import after_image_json, after_value
+from shopflow.functions.changes import after_image_json, after_map, image_value
 from shopflow.functions.text import mask_middle
 from shopflow.functions.timeparts import is_local_datetime, local_date, local_hour, strict_date
 from shopflow.operators.common import latest_per_key, one_per_seq
@@ -71,6 +71,11 @@ def route_changes(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
     return routed.dropDuplicates(["seq", "row_index"])
 
 
+def _with_image(rows: DataFrame) -> DataFrame:
+    """Add the after-image as a map, built once per row for all lookups."""
+    return rows.withColumn("image", after_map(F.col("after")))
+
+
 def table_rows(changes: DataFrame, table: str, ops: tuple[str, ...], db: str = SHOP_DB) -> DataFrame:
     """Changed rows of one table and set of operations."""
     rows = row_changes(changes.where(F.col("table_name") == table), db)
@@ -84,9 +89,9 @@ def parse_amount(text: Column) -> Column:
 
 def decode_orders(order_rows: DataFrame) -> DataFrame:
     """Order columns from the after-image, typed; keeps seq, row_index, arrival_time."""
-    after = F.col("after")
-    cols = [after_value(after, c).alias(c) for c in ORDER_COLUMNS]
-    decoded = order_rows.select("seq", "row_index", "arrival_time", *cols)
+    image = F.col("image")
+    cols = [image_value(image, c).alias(c) for c in ORDER_COLUMNS]
+    decoded = _with_image(order_rows).select("seq", "row_index", "arrival_time", *cols)
     return decoded.withColumns(
         {
             "total_amount": parse_amount(F.col("total_amount")),
@@ -103,11 +108,11 @@ def order_reject_reason() -> Column:
 def order_rejects(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
     """Order inserts that cannot be loaded, with the reason."""
     rows = table_rows(changes, "order_info", ("INSERT",), db)
-    rows = rows.select(
+    rows = _with_image(rows).select(
         "seq",
         "row_index",
-        after_value(F.col("after"), "id").alias("id"),
-        after_value(F.col("after"), "create_time").alias("create_time"),
+        image_value(F.col("image"), "id").alias("id"),
+        image_value(F.col("image"), "create_time").alias("create_time"),
     )
     return (
         rows.withColumn("reason", order_reject_reason())
@@ -135,18 +140,18 @@ def load_orders(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
 
 def decode_order_lines(line_rows: DataFrame) -> DataFrame:
     """Order-line columns from the after-image; price as decimal, units as long."""
-    after = F.col("after")
-    return line_rows.select(
+    image = F.col("image")
+    return _with_image(line_rows).select(
         "seq",
         "row_index",
         "arrival_time",
-        after_value(after, "id").alias("id"),
-        after_value(after, "order_id").alias("order_id"),
-        after_value(after, "sku_name").alias("sku_name"),
-        after_value(after, "sku_id").alias("sku_id"),
-        parse_amount(after_value(after, "order_price")).alias("order_price"),
-        after_value(after, "img_url").alias("img_url"),
-        after_value(after, "sku_num").try_cast("bigint").alias("sku_num"),
+        image_value(image, "id").alias("id"),
+        image_value(image, "order_id").alias("order_id"),
+        image_value(image, "sku_name").alias("sku_name"),
+        image_value(image, "sku_id").alias("sku_id"),
+        parse_amount(image_value(image, "order_price")).alias("order_price"),
+        image_value(image, "img_url").alias("img_url"),
+        image_value(image, "sku_num").try_cast("bigint").alias("sku_num"),
     )
 
 
@@ -158,27 +163,27 @@ def line_versions(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
 
 def order_line_rejects(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
     """Order-line inserts the sale job cannot use: ``no_id``, else ``no_order_id``."""
-    rows = table_rows(changes, "order_detail", ("INSERT",), db).select(
+    rows = _with_image(table_rows(changes, "order_detail", ("INSERT",), db)).select(
         "seq",
         "row_index",
-        after_value(F.col("after"), "id").alias("id"),
-        after_value(F.col("after"), "order_id").alias("order_id"),
+        image_value(F.col("image"), "id").alias("id"),
+        image_value(F.col("image"), "order_id").alias("order_id"),
     )
     reason = F.when(F.col("id").isNull(), "no_id").when(F.col("order_id").isNull(), "no_order_id")
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).dropDuplicates(["seq", "row_index"])
 
 
 def decode_users(user_rows: DataFrame) -> DataFrame:
-    after = F.col("after")
-    return user_rows.select(
+    image = F.col("image")
+    return _with_image(user_rows).select(
         "seq",
         "row_index",
         "arrival_time",
-        after_value(after, "id").alias("id"),
-        after_value(after, "login_name").alias("login_name"),
-        after_value(after, "user_level").alias("user_level"),
-        strict_date(after_value(after, "birthday")).alias("birthday"),
-        after_value(after, "gender").alias("gender"),
+        image_value(image, "id").alias("id"),
+        image_value(image, "login_name").alias("login_name"),
+        image_value(image, "user_level").alias("user_level"),
+        strict_date(image_value(image, "birthday")).alias("birthday"),
+        image_value(image, "gender").alias("gender"),
     )
 
 
