@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from shopflow.operators import activity as ops
 from shopflow.plans import activity, reference_sql
@@ -40,6 +39,7 @@ def _ms(text):
 
 
 def test_first_visit_rules(spark):
+    # Made-up launches for the test.
     rows = [
         (1, None, "a", "u", None, None, None, None, "startup", None, _ms("2024-02-29T23:59:59")),
         (2, None, "a", "u", None, None, None, None, "startup", None, _ms("2024-03-01T00:00:00")),

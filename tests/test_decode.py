@@ -10,6 +10,7 @@ def _messages(spark, values):
 
 
 def test_parse_messages_binds_by_name(spark):
+    # Made-up messages for the test, one not JSON.
     values = [
         '{"mid":"mid_1","uid":42,"type":"startup","ts":"1709251972942","extra":1}',
         '{"mid":"mid_2","type":"event","evid":"coupon","pgid":3,"itemid":17,"ts":1709251972000}',

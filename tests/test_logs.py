@@ -19,6 +19,7 @@ def test_matches_sql(spark, data_root, name, scale):
     assert got == want
 
 
+# Made-up agent lines for the test, several deliberately malformed.
 AGENT_CASES = [
     ('{"en":"start"}', "topic_start", None),
     ("{start, not json}", "topic_start", None),
@@ -55,6 +56,7 @@ def test_agent_line_checks(spark):
 
 
 def test_tagging_and_intake(spark):
+    # Made-up collector lines for the test, several deliberately malformed.
     values = [
         '{"type":"startup","mid":"m1","ts":5,"pgid":3,"nest":{"a":[1,2]}}',
         '  {"type":"event"}  ',

@@ -41,6 +41,7 @@ def _entry(seq, table, op, *rows, db="shop_db", kind="ROWDATA"):
     return (seq, t, kind, db, table, op, [{"after": [{"name": k, "value": v} for k, v in r]} for r in rows])
 
 
+# Made-up orders for the test; the phone numbers are not real.
 def _order(oid, amount, created, tel="10012345678", province="1"):
     return [("id", oid), ("province_id", province), ("consignee_tel", tel), ("total_amount", amount), ("create_time", created)]
 

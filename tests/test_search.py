@@ -29,6 +29,7 @@ def _sales(spark, rows):
 
 
 def test_keyword_rules_and_pages(spark):
+    # Made-up sales rows for the test.
     rows = [
         ("1", "a", "M", 19, "Red  Watch Pro", D),
         ("1", "a", "M", 19, "Red  Watch Pro", D),
