@@ -23,7 +23,7 @@ def clean_route(spark: SparkSession, data_dir: str, target: str) -> dict:
         valid = checked.where(F.col("reject_reason").isNull()).select("topic", "seq", "server_ts", "line")
         write_by_topic(valid, f"{target}/topics")
         bad = checked.where(F.col("reject_reason").isNotNull()).select("reject_reason", "seq", "line")
-        bad.write.mode("overwrite").partitionBy("reject_reason").json(f"{target}/quarantine")
+        write_by_topic(bad, f"{target}/quarantine", topic_col="reject_reason")
         counts = {r["ok"]: r["n"] for r in checked.groupBy(F.col("reject_reason").isNull().alias("ok")).count().withColumnRenamed("count", "n").collect()}
     finally:
         checked.unpersist()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopflow.operators import activity, alerts, logs
-from shopflow.sources.sinks import KeyedTable
+from shopflow.sources.sinks import KeyedTable, snapshot
 from shopflow.sources.tables import read_table
 
 
@@ -43,6 +43,8 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     before = _rows(table.current(spark))
     table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
     assert _rows(table.current(spark)) == before == [("a", 5, 1), ("b", 2, 0)]
+    snapshot(spark, table, str(tmp_path / "snap"))
+    assert _rows(spark.read.parquet(str(tmp_path / "snap"))) == [("a", 5), ("b", 2)]
 
 
 def _trim(s):
