@@ -44,13 +44,9 @@ def read_table_stream(
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
     """Subscribe to one Kafka topic of unkeyed JSON strings.
 
-    Returns the envelope the jobs expect: ``topic``, ``value`` as text,
-    ``arrival_time`` (broker timestamp) and ``seq`` (partition and offset
-    folded into one sortable number).  Needs the Kafka connector on the
-    classpath; it is not bundled.
+    Needs the Kafka connector on the classpath; it is not bundled.  Returns
+    the envelope of ``kafka_envelope``.
     """
-    from pyspark.sql import functions as F
-
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -58,9 +54,29 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
         .option("startingOffsets", starting_offsets)
         .load()
     )
+    return kafka_envelope(raw)
+
+
+def kafka_envelope(raw: DataFrame) -> DataFrame:
+    """The envelope the jobs expect, from Kafka source rows.
+
+    ``value`` as text, ``arrival_time`` from the broker timestamp and
+    ``seq`` from partition and offset folded into one sortable number.
+    Offsets order messages within a partition only.
+    """
+    from pyspark.sql import functions as F
+
     return raw.select(
         F.col("topic"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("arrival_time"),
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("seq"),
     )
+
+
+def stream_source(spark: SparkSession, source, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream job's input: a folder path, or a streaming DataFrame already
+    shaped like table ``name`` (for example parsed Kafka messages)."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_table_stream(spark, source, name, max_files_per_trigger)
