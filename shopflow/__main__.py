@@ -7,7 +7,7 @@ import json
 
 from shopflow import jobs
 from shopflow.session import build_session, fresh_folder
-from shopflow.streaming import alerts, dau, orders, sales
+from shopflow.streaming import alerts, dau, orders, routing, sales
 from shopflow.streaming.runner import run_to_end
 
 STREAMS = {
@@ -16,6 +16,9 @@ STREAMS = {
     "order-stream": (orders.start_order_stream, "change_log"),
     "alert-stream": (alerts.start_alert_stream, "event_logs"),
     "sale-stream": (sales.start_sale_stream, "change_log"),
+    "agent-routing-stream": (routing.start_agent_routing, "collector_lines"),
+    "intake-stream": (routing.start_collector_intake, "collector_lines"),
+    "change-routing-stream": (routing.start_change_routing, "change_log"),
 }
 BATCH = {
     "clean-route": jobs.clean_route,

@@ -58,17 +58,24 @@ def route_topic() -> Column:
     return topic
 
 
-def route_changes(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
-    """Order, order-line and user messages carrying each row's after-image."""
+def route_messages(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
+    """Order, order-line and user messages carrying each row's after-image.
+
+    Copies of an entry are not removed here; ``route_changes`` does that.
+    """
     rows = row_changes(changes, db).withColumn("topic", route_topic()).where(F.col("topic").isNotNull())
-    routed = rows.select(
+    return rows.select(
         "seq",
         "row_index",
         "topic",
         "arrival_time",
         after_image_json(F.col("after")).alias("value"),
     )
-    return routed.dropDuplicates(["seq", "row_index"])
+
+
+def route_changes(changes: DataFrame, db: str = SHOP_DB) -> DataFrame:
+    """Routed messages, one per changed row of a distinct entry."""
+    return route_messages(changes, db).dropDuplicates(["seq", "row_index"])
 
 
 def _with_image(rows: DataFrame) -> DataFrame:

@@ -61,19 +61,27 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     milliseconds; other keys keep their JSON types and nesting.  ``topic`` is
     ``startup`` for an exact ``"type":"startup"``, else ``event``.
     """
-    accepted = with_parsed_json(lines).where(F.col("parsed").isNotNull())
+    routed = stamp_and_route_parsed(with_parsed_json(lines)).where(F.col("value").isNotNull())
+    return one_per_seq(routed.select("seq", "topic", "value", "arrival_date"))
+
+
+def stamp_and_route_parsed(staged: DataFrame) -> DataFrame:
+    """``stamp_and_route`` over the output of ``with_parsed_json``, keeping
+    every line: rejected ones have NULL ``topic`` and ``value``."""
     obj = F.try_variant_get(F.col("parsed"), "$", "map<string,variant>")
     stamped = F.map_concat(
         F.map_filter(obj, lambda k, v: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.parse_json(epoch_millis(F.col("arrival_time")).cast("string"))),
     )
-    routed = accepted.select(
+    accepted = F.col("parsed").isNotNull()
+    return staged.select(
         "seq",
-        F.when(_type_field() == "startup", "startup").otherwise("event").alias("topic"),
-        F.to_json(stamped).alias("value"),
+        "arrival_time",
+        "line",
+        F.when(accepted, F.when(_type_field() == "startup", "startup").otherwise("event")).alias("topic"),
+        F.when(accepted, F.to_json(stamped)).alias("value"),
         utc_date_of_timestamp(F.col("arrival_time")).alias("arrival_date"),
     )
-    return one_per_seq(routed)
 
 
 def collector_rejects(lines: DataFrame) -> DataFrame:
