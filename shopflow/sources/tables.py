@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_changes(spark: SparkSession, path: str, pattern: str = r"shop_db\..+", streaming: bool = False) -> DataFrame:
+    r"""Change entries whose ``db_name.table_name`` matches ``pattern``.
+
+    The pattern is a regular expression over the whole qualified name, as
+    change-capture subscriptions are written (``shop_db\..+`` for every
+    table of one database).  Transaction markers carry an empty table name
+    and match only a pattern that allows it.
+    """
+    from pyspark.sql import functions as F
+
+    entries = read_table_stream(spark, path, "change_log") if streaming else spark.read.schema(TABLES["change_log"]).parquet(path)
+    qualified = F.concat_ws(".", F.col("db_name"), F.col("table_name"))
+    return entries.where(qualified.rlike(f"^(?:{pattern})$"))
+
+
 def stream_glob(path: str) -> str:
     """A glob matching exactly ``path``.
 

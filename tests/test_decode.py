@@ -44,3 +44,21 @@ def test_database_pattern(spark):
     df = spark.createDataFrame(rows, CHANGE_SCHEMA)
     assert changes.row_changes(df).count() == 1
     assert changes.row_changes(df, db_pattern="shop_db.*").count() == 2
+
+
+def test_read_changes_by_pattern(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shopflow.sources.sinks import append_documents
+    from shopflow.sources.tables import read_changes, read_table, table_path
+
+    path = table_path(sf001, "change_log")
+    everything = read_table(spark, sf001, "change_log")
+    shop = read_changes(spark, path)
+    assert shop.count() == everything.where((F.col("db_name") == "shop_db") & (F.col("table_name") != "")).count()
+    orders_only = read_changes(spark, path, r"shop_db\.order_.*")
+    assert {r.table_name for r in orders_only.select("table_name").distinct().collect()} <= {"order_info", "order_detail"}
+    out = str(tmp_path / "docs")
+    append_documents(orders_only.select("seq", "table_name"), out)
+    append_documents(orders_only.select("seq", "table_name"), out)
+    assert spark.read.json(out).count() == 2 * orders_only.count()
