@@ -53,10 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
-    root = tempfile.mkdtemp(prefix="shopflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
