@@ -30,9 +30,28 @@ BATCH = {
 }
 
 
+def named_queries() -> dict:
+    """Every named query of ``shopflow.plans``, by name."""
+    import inspect
+
+    from shopflow.plans import activity, alerts, logs, orders, sales, search, streams
+
+    found = {}
+    for module in (activity, orders, logs, sales, alerts, search, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and name != "orders_table":
+                found[name] = fn
+    return found
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="shopflow")
     sub = parser.add_subparsers(dest="job", required=True)
+    q = sub.add_parser("query", help="run one named query and write its result")
+    q.add_argument("name", help="query name, e.g. dau_by_hour")
+    q.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
+    q.add_argument("--out", required=True, help="new folder for the result")
+    q.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     for name in BATCH:
         p = sub.add_parser(name)
         p.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
@@ -50,6 +69,16 @@ def main(argv=None) -> None:
         p.add_argument("--max-files", type=int, help="files per micro-batch")
     args = parser.parse_args(argv)
     spark = build_session()
+    if args.job == "query":
+        queries = named_queries()
+        if args.name not in queries:
+            parser.error(f"unknown query {args.name}; known: {', '.join(sorted(queries))}")
+        result = queries[args.name](spark, args.data)
+        writer = result.write.mode("errorifexists").format(args.format)
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.save(args.out)
+        return
     if args.job in BATCH:
         kwargs = {}
         if args.job == "export-day":

@@ -24,3 +24,14 @@ def test_stream_command_once(spark, sf001, tmp_path):
     main(["first-arrival-feed", "--source", table_path(sf001, "startup_logs"), "--target", target, "--once"])
     feed = spark.read.parquet(f"{target}/feed")
     assert feed.count() == feed.select("log_date", "mid").distinct().count() > 0
+
+
+def test_query_command_runs_a_named_query(spark, sf001, tmp_path):
+    from shopflow.__main__ import named_queries
+    from shopflow.plans import activity
+
+    assert len(named_queries()) == 37
+    out = str(tmp_path / "dau")
+    main(["query", "dau_by_hour", "--data", sf001, "--out", out])
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert got == sorted(map(tuple, activity.dau_by_hour(spark, sf001).collect()))
