@@ -26,17 +26,14 @@ def with_parsed_json(lines: DataFrame) -> DataFrame:
 
     ``parsed`` is the line as a Variant when it is exactly one JSON object,
     else NULL.  Parsing once here spares every later expression a re-parse.
-    The brace test rejects text after the object, which the parser would
-    otherwise ignore.
+    Only lines wrapped in braces are parsed at all: a JSON value opening with
+    a brace is an object, the closing-brace test rejects text after it (which
+    the parser would otherwise ignore), and framed uploads, the longest
+    lines, are never parsed.
     """
-    trimmed = java_trim(F.col("line"))
-    staged = lines.withColumn("trimmed", trimmed).withColumn("parsed", F.try_parse_json(F.col("trimmed")))
-    is_object = (
-        F.schema_of_variant(F.col("parsed")).startswith("OBJECT")
-        & F.col("trimmed").startswith("{")
-        & F.col("trimmed").endswith("}")
-    )
-    return staged.withColumn("parsed", F.when(F.coalesce(is_object, F.lit(False)), F.col("parsed")))
+    staged = lines.withColumn("trimmed", java_trim(F.col("line")))
+    braced = F.coalesce(F.col("trimmed").startswith("{") & F.col("trimmed").endswith("}"), F.lit(False))
+    return staged.withColumn("parsed", F.when(braced, F.try_parse_json(F.col("trimmed"))))
 
 
 def _type_field() -> Column:
