@@ -104,3 +104,17 @@ def test_after_image_last_pair_wins(spark):
     assert out[1] == ({"a": "3", "b": "2"}, "3", "2")
     assert out[2] == ({"a": "1"}, "1", None)
     assert out[3] == ({}, None, None)
+
+
+def test_province_map_for_one_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shopflow.plans.orders import orders_table, province_sales_map
+    from shopflow.sources.tables import read_table
+
+    day = "2024-03-08"
+    got = province_sales_map(spark, sf001, day=day)
+    assert got.count() == read_table(spark, sf001, "provinces").count()
+    listed = read_table(spark, sf001, "provinces").select("province_id")
+    want = orders_table(spark, sf001).where(F.col("create_date") == day).join(listed, "province_id", "left_semi").count()
+    assert got.agg(F.sum("orders")).first()[0] == want
