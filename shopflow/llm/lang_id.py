@@ -10,12 +10,12 @@ uncertain texts are rejected.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import learnable, read_table
@@ -148,26 +148,28 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel, columns: list[str], text: str = "text", reject_below: float = 0.0) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the given columns of every row.
+def language_reader(spark: SparkSession, model: LanguageModel, reject_below: float = 0.0) -> Callable[[Column], Column]:
+    """A column function for the (language, score) of whole texts; see ``LanguageModel.predict``."""
+    shared = spark.sparkContext.broadcast(model)
 
-    The prediction reads the whole text and nothing else; see
-    ``LanguageModel.predict`` for texts without a language.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, scores = shared.value.predict(batch.pop("whole_text").tolist(), reject_below)
-            yield batch.assign(lang_pred=names, score=scores)
+    @F.pandas_udf("language string, score double")
+    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            names, scores = shared.value.predict(texts.tolist(), reject_below)
+            yield pd.DataFrame({"language": pd.Series(names, dtype=object), "score": scores})
 
-    chosen = docs.select(*columns, F.col(text).alias("whole_text"))
-    schema = chosen.drop("whole_text").schema.add("lang_pred", "string").add("score", "double")
-    return chosen.mapInPandas(label, schema)
+    return language
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether the model could have learnt from it."""
     docs = read_table(spark, data_dir, "documents")
-    found = identify(docs, learn_languages(docs), ["doc_id"])
-    return found.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
+    language = language_reader(spark, learn_languages(docs))
+    read = docs.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), language(F.col("text")).alias("found"))
+    return read.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def with_known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", reject_below: float = 0.5) -> DataFrame:
+    """Keep the rows whose texts have a language the model is sure enough of, as they are."""
+    found = language_reader(docs.sparkSession, learn_languages(docs, key, text, language), reject_below)
+    return docs.filter(found(F.col(text))["language"] != UNKNOWN)

@@ -179,6 +179,18 @@ def _fillers(chosen: DataFrame) -> DataFrame:
     return chosen.sparkSession.createDataFrame(picked, "pattern long, rank long, filler int")
 
 
+def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows a mix takes, each as often as it takes them, as they are.
+
+    Rows that repeat a key are taken alike; rows without a key or words go.
+    """
+    names = [c for c in docs.columns if c in (key, text)]
+    taken = mix_sources(docs.select(*names, F.array(F.col(source)).alias("sources")), key, text).filter("taken > 0")
+    times = taken.groupBy(key).agg(F.max(F.try_divide("taken", "size")).cast("int").alias("times"))
+    copies = times.select(key, F.explode(F.sequence(F.lit(1), "times"))).select(key)
+    return docs.join(copies, key).select(docs.columns)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all documents takes from each, its sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents").withColumn("sources", F.array("source"))

@@ -181,6 +181,20 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
 
 
+def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """Keep one row of each near-duplicate class, as it is: that with the smallest key.
+
+    Of rows that repeat a key one stays, and rows without a key all stay.
+    """
+    classes = duplicate_classes(docs, key, text, similarity)
+    # Keys that go are fewer than keys that stay.
+    kept = docs.join(checkpointed(classes.filter(F.col(key) != F.col("class_id")).select(key)), key, "left_anti")
+    repeated = checkpointed(kept.groupBy(key).agg(F.count("*").alias("n")).filter((F.col("n") > 1) & F.col(key).isNotNull()).select(key))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.select(docs.columns)
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return duplicate_classes(read_table(spark, data_dir, "documents"))

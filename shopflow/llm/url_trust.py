@@ -78,8 +78,7 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: f
     directed = links.withColumn("kind", F.lit("trust")).union(links.select(F.col("target"), F.col("source"), F.col("weight"), F.lit("distrust")))
     total = Window.partitionBy("kind", "source")
     shares = checkpointed(directed.withColumn("share", F.col("weight") / F.sum("weight").over(total)).select("kind", F.col("source").alias("host"), "target", "share"))
-    starts = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).filter("score > 0")
-    starts = checkpointed(starts)
+    starts = checkpointed(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).filter("score > 0"))
     scores = starts
     for _ in range(steps):
         moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
@@ -93,10 +92,9 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], key: str = "page_id",
 
     A rule fits its host and all hosts below it where the path starts with the
     rule's; the longest wins.  Pages without a fitting rule take their host's
-    verdict: block if its distrust is over
-    ``DISTRUST_SHARE`` of both scores, else allow.  Null and
-    broken URLs have an empty host and path, and are allowed.  Repeated rows are
-    judged each.
+    verdict: block if its distrust is over ``DISTRUST_SHARE`` of both scores,
+    else allow.  Null and broken URLs have an empty host and path, and are
+    allowed.  Repeated rows are judged each; no rows give no rows.
     """
     host, path = host_and_path(F.col(url))
     read = pages.select(F.col(key).alias("key"), host.alias("host"), path.alias("path"), F.col(html).alias("html"))
@@ -107,9 +105,9 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], key: str = "page_id",
     ruled = read.select("key", "host", "path").join(hosts, "host", "left").withColumn("rule", F.get(F.filter("rules", starts_with), F.lit(0))).drop("rules")
     counted = ruled.groupBy("host").agg(F.count_if(F.col("rule.verdict") == ALLOW).alias("trust"), F.count_if(F.col("rule.verdict") == BLOCK).alias("distrust"))
     pages_judged = F.col("trust") + F.col("distrust")
-    seeds = counted.filter(pages_judged > 0).select("host", (F.col("trust") / pages_judged).alias("trust"), (F.col("distrust") / pages_judged).alias("distrust"))
+    seeds = counted.filter(pages_judged > 0).select("host", F.try_divide("trust", pages_judged).alias("trust"), F.try_divide("distrust", pages_judged).alias("distrust"))
     scores = propagate(host_links(read), seeds)
-    both = F.coalesce(F.col("distrust") / (F.col("trust") + F.col("distrust")), F.lit(0.0))
+    both = F.coalesce(F.try_divide("distrust", F.col("trust") + F.col("distrust")), F.lit(0.0))
     blocked = scores.select("host", both.alias("host_distrust"))
 
     by_method = F.when(F.col("host_distrust") > DISTRUST_SHARE, BLOCK).otherwise(ALLOW)
