@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import checkpointed, read_table, stored
@@ -22,6 +23,8 @@ from shopflow.llm.sketch import GOLDEN, batches_of, mix, poisson_points, shingle
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At similarity 0.8 a pair shares no band with a probability of 0.0003; at 0.3, one with 0.02.
 BANDS, BAND_SIZE = 27, 6
+#: Members of a bucket that are compared in one task, with as many others.
+BLOCK = 1024
 
 
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
@@ -52,19 +55,21 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.
     return mix(times.view(np.uint64)).reshape(len(bags), registers)
 
 
-def bands(texts: list[str | None]) -> list[np.ndarray | None]:
-    """Band keys of each text; null for texts without words."""
-    out: list[np.ndarray | None] = [None] * len(texts)
+def sketches(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[bytes | None]]:
+    """Band keys of each text, and the low byte of each register; null for texts without words."""
+    keys: list[np.ndarray | None] = [None] * len(texts)
+    low: list[bytes | None] = [None] * len(texts)
     bags = [shingle_counts(text or "", SHINGLE_WORDS) for text in texts]
-    filled = np.array([i for i, (keys, _) in enumerate(bags) if len(keys)], np.int64)
+    filled = np.array([i for i, (hashes, _) in enumerate(bags) if len(hashes)], np.int64)
     for part in batches_of(np.array([len(bags[i][0]) + 1500 for i in filled]), 1 << 20):
-        rows = signatures([bags[i] for i in filled[part]], BANDS * BAND_SIZE).reshape(-1, BANDS, BAND_SIZE)
+        registers = signatures([bags[i] for i in filled[part]], BANDS * BAND_SIZE)
+        rows = registers.reshape(-1, BANDS, BAND_SIZE)
         joined = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN, rows.shape[:2])
         for i in range(BAND_SIZE):
             joined = mix(joined ^ rows[:, :, i])
-        for i, row in zip(filled[part], joined.view(np.int64)):
-            out[i] = row
-    return out
+        for i, row, register in zip(filled[part], joined.view(np.int64), registers.astype(np.uint8)):
+            keys[i], low[i] = row, register.tobytes()
+    return keys, low
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -75,59 +80,90 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return float(shared / total) if total else 0.0
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The similarity of each (pivot, node) pair."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the (pivot, node) pairs whose multisets are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, bag = None, None
+        expand, last, bag = zstandard.ZstdDecompressor(), None, None
+        shingles = lambda packed: shingle_counts(expand.decompress(packed).decode("utf-8", "surrogatepass"), SHINGLE_WORDS)
         for batch in batches:
-            found = []
-            for pivot_text, text in zip(batch["pivot_text"], batch["text"]):
-                if pivot_text != last:
-                    last, bag = pivot_text, shingle_counts(pivot_text, SHINGLE_WORDS)
-                found.append(overlap(bag, shingle_counts(text, SHINGLE_WORDS)))
-            yield batch[["pivot", "node"]].assign(similarity=found)
-
-    with_texts = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    return with_texts.mapInPandas(compare, "pivot long, node long, similarity double")
-
-
-def similar_links(members: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links that join all nodes which share a bucket and are similar enough.
-
-    ``members`` has (bucket, node).  Instead of all pairs, each bucket compares
-    its members with a few pivots.  One minus the similarity is a metric, so a
-    member close to a pivot that everything else is far from cannot be linked
-    to anything else; it leaves the bucket with its one link.  What remains
-    meets new pivots, four times as many each round, until buckets are empty.
+            near = []
+            for pivot, pivot_text, text in zip(batch["pivot"], batch["pivot_text"], batch["packed"]):
+                if pivot != last:
+                    last, bag = pivot, shingles(pivot_text)
+                near.append(overlap(bag, shingles(text)) >= similarity)
+            yield batch.loc[near, ["pivot", "node"]]
+
+    with_texts = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("packed").alias("pivot_text")), "pivot")
+    return with_texts.mapInPandas(compare, "pivot long, node long")
+
+
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of rows of one cell, from batches sorted by cell."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        cell = batch[["bucket", "low", "high"]].to_numpy()
+        starts = np.concatenate([[0], np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1]) if len(batch) else []
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield batch.iloc[start:end]
+        rest = batch.iloc[starts[-1] :] if len(batch) else None
+    if rest is not None:
+        yield rest
+
+
+def _agreement(cell: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For some members of a cell at a time: the first one's place, and its share of equal registers
+    with every member, 0 where the two meet in an earlier band or in another cell as well."""
+    registers = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(len(cell), -1)
+    own, band = cell["own"].to_numpy(), int(cell["band"].iat[0])
+    apart = cell["low"].iat[0] != cell["high"].iat[0]
+    step = max(1, (1 << 24) // registers.size)
+    for start in range(0, len(cell), step):
+        equal = registers[start : start + step, None] == registers[None]
+        first = equal.reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == band
+        if apart:
+            first &= own[start : start + step, None] != own[None]
+        share = equal.mean(axis=2, dtype=np.float32)
+        earlier = np.arange(start, min(start + step, len(cell)))[:, None] > np.arange(len(cell))[None]
+        yield start, np.where(earlier, share, 0), first
+
+
+def likely_pairs(members: DataFrame, settled: bool, similarity: float) -> DataFrame:
+    """Pairs that share a bucket and may be similar enough, by their registers.
+
+    At first each member meets only the earlier one most like it, which joins
+    most of a group with one pair per member.  Once ``settled``, all likely
+    pairs are returned whose members have different roots.  Large buckets are
+    split into blocks, and each two blocks meet in a cell of their own, so no
+    task holds a whole bucket.  A pair is returned in its first common band only.
     """
-    reach, pivots, links = 1 - similarity, 1, []
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-        members = checkpointed(members.join(sizes, "bucket"))
-        if members.isEmpty():
-            break
-        first = members.withColumn("n", F.row_number().over(Window.partitionBy("bucket").orderBy("node"))).filter(F.col("n") <= pivots).select("bucket", F.col("node").alias("pivot"))
-        met = members.join(first, "bucket").filter("pivot < node")
-        known = checkpointed(_verified(met.select("pivot", "node").distinct(), texts))
-        links.append(known.filter(F.col("similarity") >= similarity).select("pivot", "node"))
-        met = checkpointed(met.join(known, ["pivot", "node"]))
-        nearest = met.filter(F.col("similarity") < similarity).groupBy("bucket", "pivot").agg(F.max("similarity").alias("nearest"))
-        settled = (
-            met.filter(F.col("similarity") >= similarity)
-            .join(nearest, ["bucket", "pivot"], "left")
-            .filter(F.col("nearest").isNull() | (F.col("nearest") + reach < F.col("similarity")))
-            .select("bucket", "node")
-            .union(first)
-            .distinct()
-        )
-        members = members.join(settled, ["bucket", "node"], "left_anti")
-        pivots *= 4
-    spark = texts.sparkSession
-    result = spark.createDataFrame([], "pivot long, node long")
-    for found in links:
-        result = result.union(found)
-    return result
+
+    # Fewer equal registers than three deviations below the wanted share rule a pair out.
+    likely = similarity - 3 * (similarity * (1 - similarity) / (BANDS * BAND_SIZE)) ** 0.5
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in _cells(batches):
+            node = cell["node"].to_numpy()
+            for start, share, first in _agreement(cell):
+                best, row = share.argmax(axis=1), np.arange(len(share))
+                good = (share[row, best] >= likely) & first[row, best]
+                yield pd.DataFrame({"pivot": node[best[good]], "node": node[start + row[good]]})
+
+    def remaining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in _cells(batches):
+            node, root = cell["node"].to_numpy(), cell["root"].to_numpy()
+            for start, share, first in _agreement(cell):
+                row, other = np.nonzero((share >= likely) & first & (root[start : start + len(share), None] != root[None]))
+                yield pd.DataFrame({"pivot": node[other], "node": node[start + row]})
+
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("open")).filter("n > 1 and open")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root", "sketch")
+    met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(remaining if settled else nearest, "pivot long, node long")
+    return met if settled else met.distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -164,19 +200,34 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node", "digest"]].assign(bands=bands(batch["text"].tolist()))
+            bands, low = sketches(batch["text"].tolist())
+            yield batch[["node", "digest"]].assign(bands=bands, sketch=low)
 
     digest = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("node").cast("string")))
-    signed = stored(chosen.withColumn("digest", digest).mapInPandas(sign, "node long, digest string, bands array<long>"), "signatures")
+    signed = stored(chosen.withColumn("digest", digest).mapInPandas(sign, "node long, digest string, bands array<long>, sketch binary"), "signatures")
     firsts = signed.groupBy("digest").agg(F.min("node").alias("first"))
-    copies = signed.select("node", "digest").join(firsts, "digest").select("node", "first")
-
-    members = signed.join(firsts.select(F.col("first").alias("node"), "digest"), ["node", "digest"]).select("node", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = checkpointed(members.join(shared, "bucket"))
-    # Only texts that share a bucket are compared; they are kept for all rounds.
-    texts = stored(chosen.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("text").alias("text")), "candidate-texts")
-    roots = components(similar_links(members, texts, similarity).union(copies.filter("node != first")))
+    copies = checkpointed(signed.select("node", "digest").join(firsts, "digest").filter("node != first").select("node", "first"))
+
+    # One text of each set of copies takes part, where it shares a bucket.
+    exploded = signed.join(firsts.select(F.col("first").alias("node"), "digest"), ["node", "digest"]).select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = exploded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    members = checkpointed(exploded.join(shared, "bucket").distinct())
+    nodes = checkpointed(members.select("node").distinct())
+
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield batch[["node"]].assign(packed=[pack.compress(t.encode("utf-8", "surrogatepass")) for t in batch["text"]])
+
+    small = chosen.filter("text is not null").join(nodes, "node", "left_semi").mapInPandas(shrink, "node long, packed binary")
+    texts = stored(small.groupBy("node").agg(F.min("packed").alias("packed")), "candidate-texts")
+    sketched = members.join(signed.select("node", "sketch").groupBy("node").agg(F.min("sketch").alias("sketch")), "node")
+
+    links = checkpointed(_verified(likely_pairs(sketched.withColumn("root", F.col("node")), settled=False, similarity=similarity), texts, similarity))
+    roots = components(links)
+    joined = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = checkpointed(_verified(likely_pairs(joined, settled=True, similarity=similarity), texts, similarity))
+    roots = components(links.union(more).union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
 
