@@ -10,6 +10,7 @@ registers propose pairs; the multisets themselves decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -98,72 +99,87 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
     return with_texts.mapInPandas(compare, "pivot long, node long")
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Runs of rows of one cell, from batches sorted by cell."""
+@dataclass(slots=True)
+class Cell:
+    """Members of a bucket that meet in one task, in the order of their nodes."""
+
+    band: int
+    apart: bool
+    own: np.ndarray
+    node: np.ndarray
+    root: np.ndarray
+    registers: np.ndarray
+
+    def agreement(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For some members at a time: the place of the first, their shares of equal registers with
+        every member, and whether each two meet here for the first time."""
+        step = max(1, (1 << 24) // self.registers.size)
+        for start in range(0, len(self.node), step):
+            equal = self.registers[start : start + step, None] == self.registers[None]
+            new = equal.reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == self.band
+            if self.apart:
+                new &= self.own[start : start + step, None] != self.own[None]
+            yield start, equal.mean(axis=2, dtype=np.float32), new
+
+
+def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[list[Cell]]:
+    """The cells of each batch, from rows sorted by cell; one that may go on waits for the next batch."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        cell = batch[["bucket", "low", "high"]].to_numpy()
-        starts = np.concatenate([[0], np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1]) if len(batch) else []
-        for start, end in zip(starts[:-1], starts[1:]):
-            yield batch.iloc[start:end]
-        rest = batch.iloc[starts[-1] :] if len(batch) else None
+        if batch.empty:
+            continue
+        place = batch[["bucket", "low", "high"]].to_numpy()
+        starts = np.concatenate([[0], np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1])
+        yield _cut(batch, starts)
+        rest = batch.iloc[starts[-1] :]
     if rest is not None:
-        yield rest
-
-
-def _agreement(cell: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For some members of a cell at a time: the first one's place, and its share of equal registers
-    with every member, 0 where the two meet in an earlier band or in another cell as well."""
-    registers = np.frombuffer(b"".join(cell["sketch"]), np.uint8).reshape(len(cell), -1)
-    own, band = cell["own"].to_numpy(), int(cell["band"].iat[0])
-    apart = cell["low"].iat[0] != cell["high"].iat[0]
-    step = max(1, (1 << 24) // registers.size)
-    for start in range(0, len(cell), step):
-        equal = registers[start : start + step, None] == registers[None]
-        first = equal.reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == band
-        if apart:
-            first &= own[start : start + step, None] != own[None]
-        share = equal.mean(axis=2, dtype=np.float32)
-        earlier = np.arange(start, min(start + step, len(cell)))[:, None] > np.arange(len(cell))[None]
-        yield start, np.where(earlier, share, 0), first
-
-
-def likely_pairs(members: DataFrame, settled: bool, similarity: float) -> DataFrame:
-    """Pairs that share a bucket and may be similar enough, by their registers.
-
-    At first each member meets only the earlier one most like it, which joins
-    most of a group with one pair per member.  Once ``settled``, all likely
-    pairs are returned whose members have different roots.  Large buckets are
-    split into blocks, and each two blocks meet in a cell of their own, so no
-    task holds a whole bucket.  A pair is returned in its first common band only.
-    """
+        yield _cut(rest, np.array([0, len(rest)]))
 
+
+def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
+    registers = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, BANDS * BAND_SIZE)
+    band, low, high, own, node, root = (rows[c].to_numpy() for c in ("band", "low", "high", "own", "node", "root"))
+    return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
+
+
+def likely_pairs(members: DataFrame, nearest: bool, similarity: float) -> DataFrame:
+    """Pairs of members with different roots that share a bucket and may be similar enough, by their registers.
+
+    With ``nearest``, each member meets only the one most like it, which joins
+    most of a group with one pair per member; otherwise all likely pairs are
+    returned.  Large buckets are split into blocks, and each two blocks meet in
+    a cell of their own, so no task holds a whole bucket.  A pair is returned in
+    its first common band only.
+    """
     # Fewer equal registers than three deviations below the wanted share rule a pair out.
     likely = similarity - 3 * (similarity * (1 - similarity) / (BANDS * BAND_SIZE)) ** 0.5
 
-    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _cells(batches):
-            node = cell["node"].to_numpy()
-            for start, share, first in _agreement(cell):
-                best, row = share.argmax(axis=1), np.arange(len(share))
-                good = (share[row, best] >= likely) & first[row, best]
-                yield pd.DataFrame({"pivot": node[best[good]], "node": node[start + row[good]]})
-
-    def remaining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _cells(batches):
-            node, root = cell["node"].to_numpy(), cell["root"].to_numpy()
-            for start, share, first in _agreement(cell):
-                row, other = np.nonzero((share >= likely) & first & (root[start : start + len(share), None] != root[None]))
-                yield pd.DataFrame({"pivot": node[other], "node": node[start + row]})
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cells in _cells(batches):
+            left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for cell in cells:
+                for start, share, new in cell.agreement():
+                    share[cell.root[start : start + len(share), None] == cell.root[None]] = 0
+                    if nearest:
+                        row, other = np.arange(len(share)), share.argmax(axis=1)
+                        good = (share[row, other] >= likely) & new[row, other]
+                        row, other = row[good], other[good]
+                    else:
+                        row, other = np.nonzero((share >= likely) & new)
+                        row, other = row[row + start > other], other[row + start > other]
+                    left.append(cell.node[other])
+                    right.append(cell.node[start + row])
+            a, b = np.concatenate(left), np.concatenate(right)
+            yield pd.DataFrame({"pivot": np.minimum(a, b), "node": np.maximum(a, b)})
 
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("open")).filter("n > 1 and open")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root", "sketch")
-    met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(remaining if settled else nearest, "pivot long, node long")
-    return met if settled else met.distinct()
+    met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(meet, "pivot long, node long")
+    return met.distinct() if nearest else met
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -223,11 +239,14 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = stored(small.groupBy("node").agg(F.min("packed").alias("packed")), "candidate-texts")
     sketched = members.join(signed.select("node", "sketch").groupBy("node").agg(F.min("sketch").alias("sketch")), "node")
 
-    links = checkpointed(_verified(likely_pairs(sketched.withColumn("root", F.col("node")), settled=False, similarity=similarity), texts, similarity))
-    roots = components(links)
-    joined = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = checkpointed(_verified(likely_pairs(joined, settled=True, similarity=similarity), texts, similarity))
-    roots = components(links.union(more).union(copies))
+    # Two rounds join most of each group; the last compares whatever is still apart.
+    links, rooted = None, sketched.withColumn("root", F.col("node"))
+    for nearest in (True, True, False):
+        found = checkpointed(_verified(likely_pairs(rooted, nearest, similarity), texts, similarity))
+        links = found if links is None else links.union(found)
+        if nearest:
+            rooted = sketched.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = components(links.union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
 
