@@ -24,6 +24,8 @@ from shopflow.llm.sketch import GOLDEN, batches_of, mix, poisson_points, shingle
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: At similarity 0.8 a pair shares no band with a probability of 0.0003; at 0.3, one with 0.02.
 BANDS, BAND_SIZE = 27, 6
+#: Registers of a signature; those beyond the bands sharpen the estimate of similarity.
+REGISTERS = 256
 #: Members of a bucket that are compared in one task, with as many others.
 BLOCK = 1024
 
@@ -63,8 +65,8 @@ def sketches(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[byt
     bags = [shingle_counts(text or "", SHINGLE_WORDS) for text in texts]
     filled = np.array([i for i, (hashes, _) in enumerate(bags) if len(hashes)], np.int64)
     for part in batches_of(np.array([len(bags[i][0]) + 1500 for i in filled]), 1 << 20):
-        registers = signatures([bags[i] for i in filled[part]], BANDS * BAND_SIZE)
-        rows = registers.reshape(-1, BANDS, BAND_SIZE)
+        registers = signatures([bags[i] for i in filled[part]], REGISTERS)
+        rows = registers[:, : BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
         joined = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN, rows.shape[:2])
         for i in range(BAND_SIZE):
             joined = mix(joined ^ rows[:, :, i])
@@ -116,7 +118,7 @@ class Cell:
         step = max(1, (1 << 24) // self.registers.size)
         for start in range(0, len(self.node), step):
             equal = self.registers[start : start + step, None] == self.registers[None]
-            new = equal.reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == self.band
+            new = equal[:, :, : BANDS * BAND_SIZE].reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == self.band
             if self.apart:
                 new &= self.own[start : start + step, None] != self.own[None]
             yield start, equal.mean(axis=2, dtype=np.float32), new
@@ -138,7 +140,7 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[list[Cell]]:
 
 
 def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
-    registers = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, BANDS * BAND_SIZE)
+    registers = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, REGISTERS)
     band, low, high, own, node, root = (rows[c].to_numpy() for c in ("band", "low", "high", "own", "node", "root"))
     return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
@@ -153,7 +155,7 @@ def likely_pairs(members: DataFrame, nearest: bool, similarity: float) -> DataFr
     its first common band only.
     """
     # Fewer equal registers than three deviations below the wanted share rule a pair out.
-    likely = similarity - 3 * (similarity * (1 - similarity) / (BANDS * BAND_SIZE)) ** 0.5
+    likely = similarity - 3 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cells in _cells(batches):
