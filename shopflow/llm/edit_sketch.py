@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import read_table
-from shopflow.llm.sketch import GOLDEN, mix, poisson_points
+from shopflow.llm.sketch import GOLDEN, mix
 
 #: Characters of a k-mer, k-mers of a tuple, tuples of a fingerprint.
 KMER, PICKED, REGISTERS = 12, 2, 64
@@ -36,24 +36,53 @@ def kmers(text: str, width: int = KMER) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     if not len(codes):
         return codes
+    # Runs of 1, 2, 4 ... characters are joined to the width wanted.
     width = min(width, len(codes))
-    hashes = np.zeros(len(codes) - width + 1, np.uint64)
-    for i in range(width):
-        hashes = (hashes + codes[i : len(codes) - width + 1 + i]) * np.uint64(0x100000001B3)
-    return mix(hashes + np.uint64(width))
+    run, size, hashes, done, base = codes, 1, None, 0, np.array([0x100000001B3], np.uint64)
+    while True:
+        if width & size:
+            hashes = run if hashes is None else hashes[: len(run) - done] * base + run[done:]
+            done += size
+        if done == width:
+            return mix(hashes + np.uint64(width))
+        run, size, base = run[:-size] * base + run[size:], 2 * size, base * base
 
 
 def occurrence_numbers(hashes: np.ndarray) -> np.ndarray:
     """How many equal hashes stand before each one."""
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    place = np.arange(len(hashes))
-    numbers = np.empty(len(hashes), np.int64)
-    numbers[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    numbers, bits = np.zeros(len(hashes), np.uint64), np.uint64(len(hashes).bit_length())
+    # Hash and place in one number sort much faster than places by hash.
+    ranked = np.sort((hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64))
+    value = ranked >> bits
+    again = np.flatnonzero(value[1:] == value[:-1]) + 1
+    if len(again):
+        first = np.flatnonzero(np.diff(again, prepend=-1) != 1)
+        count = np.arange(len(again)) - np.repeat(first, np.diff(np.append(first, len(again)))) + 1
+        numbers[(ranked[again] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] = count
     return numbers
 
 
+def _arrivals(keys: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Key index and register of all points up to the time ``reach``, in order of register and time."""
+    owner, state, time, found = np.arange(len(keys)), keys, 0.0, []
+    # Most keys send nothing so soon, which the first random number tells without its time.
+    soonest = np.uint64(min(np.exp(-reach) * 2.0**64, 2.0**64 - 2048))
+    while len(owner):
+        state = mix(state + GOLDEN)
+        if not found:
+            owner = np.flatnonzero(state >= soonest)
+            state = state[owner]
+        # The upper bits give the waiting time, the lower ones the register.
+        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
+        live = np.flatnonzero(time <= reach)
+        owner, state, time = owner[live], state[live], time[live]
+        found.append((owner, time, (state & np.uint64(2047)) % np.uint64(REGISTERS)))
+    owner, time, register = (np.concatenate([f[i] for f in found]) for i in range(3))
+    order = np.argsort(time)
+    order = order[np.argsort(register[order].astype(np.uint16), kind="stable")]
+    return owner[order], register[order].astype(np.int64)
+
+
 @lru_cache(maxsize=2)
 def fingerprint(text: str) -> np.ndarray:
     """The registers of a text, 16 bits each; equal texts have equal registers.
@@ -66,22 +95,22 @@ def fingerprint(text: str) -> np.ndarray:
     grams = kmers(text)
     if not len(grams):
         return np.zeros(REGISTERS, np.uint16)
-    keys = mix(grams ^ (occurrence_numbers(grams).astype(np.uint64) * GOLDEN))
-    wanted, ones = min(PICKED, len(keys)), np.ones(len(keys))
-    reach = (np.log(REGISTERS) + PICKED + 4) * REGISTERS / len(keys)
+    keys = mix(grams ^ (occurrence_numbers(grams) * GOLDEN))
+    wanted, reach = min(PICKED, len(keys)), (np.log(REGISTERS) + PICKED + 3) * REGISTERS / len(keys)
     while True:
-        rounds = list(poisson_points(keys, ones, ones * reach, REGISTERS))
-        owner, time, register = (np.concatenate([r[i] for r in rounds]) for i in range(3))
-        # The first point of each k-mer in each register counts.
-        order = np.lexsort((time, owner, register))
-        slot = (register * len(keys) + owner)[order]
-        order = order[np.concatenate([[True], slot[1:] != slot[:-1]])] if len(order) else order
-        order = order[np.lexsort((time[order], register[order]))]
-        firsts = np.searchsorted(register[order], np.arange(REGISTERS + 1))
+        owner, register = _arrivals(keys, reach)
+        firsts = np.searchsorted(register, np.arange(REGISTERS + 1))
         if (np.diff(firsts) >= wanted).all():
-            break
+            chosen = np.sort(owner[firsts[:-1, None] + np.arange(wanted)], axis=1)
+            if (chosen[:, 1:] != chosen[:, :-1]).all():
+                break
+            # A k-mer counts once in a register, by its first point.
+            new = np.sort(np.unique(register * len(keys) + owner, return_index=True)[1])
+            owner, firsts = owner[new], np.searchsorted(register[new], np.arange(REGISTERS + 1))
+            if (np.diff(firsts) >= wanted).all():
+                chosen = np.sort(owner[firsts[:-1, None] + np.arange(wanted)], axis=1)
+                break
         reach *= 3
-    chosen = np.sort(owner[order[firsts[:-1, None] + np.arange(wanted)]], axis=1)
     tuples = np.arange(1, REGISTERS + 1, dtype=np.uint64) * GOLDEN
     for i in range(wanted):
         tuples = mix(tuples ^ grams[chosen[:, i]])
