@@ -15,8 +15,13 @@ MS_PER_MINUTE = 60_000
 US_PER_DAY = 86_400_000_000
 
 
+#: Epoch milliseconds of the years 1 to 9999, beyond which there are no dates.
+DATED_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def utc_date_of_millis(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """The UTC day; null where a clock is so far off that no date exists."""
+    return F.when(ms.between(*DATED_MS), F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int")))
 
 
 def _two_digits(c: Column) -> Column:
@@ -44,8 +49,8 @@ def epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-LOCAL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOCAL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+LOCAL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_local_datetime(text: Column) -> Column:

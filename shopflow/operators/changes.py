@@ -27,7 +27,7 @@ ROUTES = [
 ]
 
 ORDER_OUTPUT = [*ORDER_COLUMNS, "create_date", "create_hour"]
-ORDER_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+ORDER_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def row_changes(changes: DataFrame, db: str = SHOP_DB, db_pattern: str | None = None) -> DataFrame:

@@ -26,14 +26,16 @@ def with_parsed_json(lines: DataFrame) -> DataFrame:
 
     ``parsed`` is the line as a Variant when it is exactly one JSON object,
     else NULL.  Parsing once here spares every later expression a re-parse.
-    Only lines wrapped in braces are parsed at all: a JSON value opening with
-    a brace is an object, the closing-brace test rejects text after it (which
-    the parser would otherwise ignore), and framed uploads, the longest
-    lines, are never parsed.
+    Only lines wrapped in braces are parsed at all, so framed uploads, the
+    longest lines, never are.  The parser ignores what follows a value; read
+    as the only element of a list and again as a member of an object, a line
+    passes both only if it is one object and nothing else.
     """
     staged = lines.withColumn("trimmed", java_trim(F.col("line")))
     braced = F.coalesce(F.col("trimmed").startswith("{") & F.col("trimmed").endswith("}"), F.lit(False))
-    return staged.withColumn("parsed", F.when(braced, F.try_parse_json(F.col("trimmed"))))
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "trimmed", F.lit("]"))), "$", "array<variant>")) == 1
+    member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "trimmed", F.lit("}"))), "$.v", "variant")
+    return staged.withColumn("parsed", F.when(braced & alone, member))
 
 
 def _type_field() -> Column:
@@ -105,11 +107,11 @@ def check_agent_line(line: Column, marker: str = START_MARKER) -> tuple[Column,
         F.when(line.isNull(), "null_line")
         .when(is_start, F.when(~braced, "not_braced"))
         .when(F.size(parts) != 2, "part_count")
-        .when(~prefix.rlike("^[0-9]{13}$"), "bad_prefix")
+        .when(~prefix.rlike(r"^[0-9]{13}\z"), "bad_prefix")
         .when(~(body.startswith("{") & body.endswith("}")), "bad_body")
     )
     topic = F.when(reason.isNull(), F.when(is_start, STARTUP_TOPIC).otherwise(EVENT_TOPIC))
-    server_ts = F.when(reason.isNull() & ~is_start, prefix.cast("bigint"))
+    server_ts = F.when(reason.isNull() & ~is_start, prefix.try_cast("bigint"))
     return topic, server_ts, reason
 
 
