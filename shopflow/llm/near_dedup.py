@@ -28,6 +28,8 @@ BANDS, BAND_SIZE = 27, 6
 REGISTERS = 256
 #: Members of a bucket that are compared in one task, with as many others.
 BLOCK = 1024
+#: Tasks that share the comparison of texts at least.
+LEAST_BLOCKS = 64
 
 
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
@@ -84,21 +86,23 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of the (pivot, node) pairs whose multisets are similar enough."""
+    """Those of the (pivot, node) pairs whose multisets are similar enough.
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        expand, last, bag = zstandard.ZstdDecompressor(), None, None
-        shingles = lambda packed: shingle_counts(expand.decompress(packed).decode("utf-8", "surrogatepass"), SHINGLE_WORDS)
-        for batch in batches:
-            near = []
-            for pivot, pivot_text, text in zip(batch["pivot"], batch["pivot_text"], batch["packed"]):
-                if pivot != last:
-                    last, bag = pivot, shingles(pivot_text)
-                near.append(overlap(bag, shingles(text)) >= similarity)
-            yield batch.loc[near, ["pivot", "node"]]
+    Pairs are dealt into blocks by their pivot, and each text is sent once to
+    every block that needs it, however many pairs it is in.
+    """
+    pairs = checkpointed(pairs)
+    blocks = max(LEAST_BLOCKS, pairs.agg(F.approx_count_distinct("pivot")).first()[0] // BLOCK)
+    placed = pairs.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)).cast("int"))
+    needed = placed.select("block", "node").union(placed.select("block", "pivot")).distinct().join(texts, "node").toDF("text_node", "text_block", "packed")
+
+    def compare(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        expand = zstandard.ZstdDecompressor()
+        bags = {n: shingle_counts(expand.decompress(t).decode("utf-8", "surrogatepass"), SHINGLE_WORDS) for n, t in zip(texts["text_node"], texts["packed"])}
+        near = [overlap(bags[a], bags[b]) >= similarity for a, b in zip(pairs["pivot"], pairs["node"])]
+        return pairs.loc[near, ["pivot", "node"]]
 
-    with_texts = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("packed").alias("pivot_text")), "pivot")
-    return with_texts.mapInPandas(compare, "pivot long, node long")
+    return placed.groupBy("block").cogroup(needed.groupBy("text_block")).applyInPandas(compare, "pivot long, node long")
 
 
 @dataclass(slots=True)
@@ -145,7 +149,7 @@ def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
     return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
-def likely_pairs(members: DataFrame, nearest: bool, similarity: float) -> DataFrame:
+def likely_pairs(members: DataFrame, sketches: DataFrame, nearest: bool, similarity: float) -> DataFrame:
     """Pairs of members with different roots that share a bucket and may be similar enough, by their registers.
 
     With ``nearest``, each member meets only the one most like it, which joins
@@ -179,7 +183,7 @@ def likely_pairs(members: DataFrame, nearest: bool, similarity: float) -> DataFr
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root", "sketch")
+    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root").join(sketches, "node")
     met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(meet, "pivot long, node long")
     return met.distinct() if nearest else met
 
@@ -239,15 +243,15 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     small = chosen.filter("text is not null").join(nodes, "node", "left_semi").mapInPandas(shrink, "node long, packed binary")
     texts = stored(small.groupBy("node").agg(F.min("packed").alias("packed")), "candidate-texts")
-    sketched = members.join(signed.select("node", "sketch").groupBy("node").agg(F.min("sketch").alias("sketch")), "node")
+    registers = checkpointed(signed.select("node", "sketch").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch")))
 
     # Two rounds join most of each group; the last compares whatever is still apart.
-    links, rooted = None, sketched.withColumn("root", F.col("node"))
+    links, rooted = None, members.withColumn("root", F.col("node"))
     for nearest in (True, True, False):
-        found = checkpointed(_verified(likely_pairs(rooted, nearest, similarity), texts, similarity))
+        found = checkpointed(_verified(likely_pairs(rooted, registers, nearest, similarity), texts, similarity))
         links = found if links is None else links.union(found)
         if nearest:
-            rooted = sketched.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+            rooted = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     roots = components(links.union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
