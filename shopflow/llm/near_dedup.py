@@ -30,6 +30,8 @@ REGISTERS = 256
 BLOCK = 1024
 #: Tasks that share the comparison of texts at least.
 LEAST_BLOCKS = 64
+#: Steps after which groups found so far are joined well enough to skip most pairs inside them.
+ROUGH_STEPS = 3
 
 
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
@@ -188,15 +190,19 @@ def likely_pairs(members: DataFrame, sketches: DataFrame, nearest: bool, similar
     return met.distinct() if nearest else met
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     """The smallest node of each linked node's component, as (node, root).
 
+    With a number of ``steps``, the root is some node of the component, and
+    large components may still have several.
+
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows.  Counts
     and minima are combined before each shuffle, so hubs do no harm.
     """
     edges, before = checkpointed(links.toDF("a", "b").filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()), None
-    while True:
+    while steps is None or steps > 0:
+        steps = None if steps is None else steps - 1
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.filter("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
@@ -207,6 +213,7 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return edges
         before = now
+    return edges.groupBy("node").agg(F.min("root").alias("root"))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -251,7 +258,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         found = checkpointed(_verified(likely_pairs(rooted, registers, nearest, similarity), texts, similarity))
         links = found if links is None else links.union(found)
         if nearest:
-            rooted = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+            rooted = members.join(components(links, ROUGH_STEPS), "node", "left").withColumn("root", F.coalesce("root", "node"))
     roots = components(links.union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
