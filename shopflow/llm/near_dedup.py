@@ -63,9 +63,10 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.
 
 
 def sketches(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[bytes | None]]:
-    """Band keys of each text, and the low byte of each register; null for texts without words."""
+    """Band keys of each text, and its sketch: the low byte of each register, then what tells
+    the keys of a band apart; null for texts without words."""
     keys: list[np.ndarray | None] = [None] * len(texts)
-    low: list[bytes | None] = [None] * len(texts)
+    sketch: list[bytes | None] = [None] * len(texts)
     bags = [shingle_counts(text or "", SHINGLE_WORDS) for text in texts]
     filled = np.array([i for i, (hashes, _) in enumerate(bags) if len(hashes)], np.int64)
     for part in batches_of(np.array([len(bags[i][0]) + 1500 for i in filled]), 1 << 20):
@@ -74,9 +75,12 @@ def sketches(texts: list[str | None]) -> tuple[list[np.ndarray | None], list[byt
         joined = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN, rows.shape[:2])
         for i in range(BAND_SIZE):
             joined = mix(joined ^ rows[:, :, i])
-        for i, row, register in zip(filled[part], joined.view(np.int64), registers.astype(np.uint8)):
-            keys[i], low[i] = row, register.tobytes()
-    return keys, low
+        # The number of the band, then 32 bits of hash, which sketches repeat.
+        hashes = (joined >> np.uint64(32)).astype("<u4")
+        joined = np.arange(BANDS, dtype=np.int64) << 32 | hashes
+        for i, row, register, own in zip(filled[part], joined, registers.astype(np.uint8), hashes):
+            keys[i], sketch[i] = row, register.tobytes() + own.tobytes()
+    return keys, sketch
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -117,6 +121,7 @@ class Cell:
     node: np.ndarray
     root: np.ndarray
     registers: np.ndarray
+    hashes: np.ndarray
 
     def agreement(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For some members at a time: the place of the first, their shares of equal registers with
@@ -124,7 +129,7 @@ class Cell:
         step = max(1, (1 << 24) // self.registers.size)
         for start in range(0, len(self.node), step):
             equal = self.registers[start : start + step, None] == self.registers[None]
-            new = equal[:, :, : BANDS * BAND_SIZE].reshape(*equal.shape[:2], BANDS, BAND_SIZE).all(axis=3).argmax(axis=2) == self.band
+            new = (self.hashes[start : start + step, None] == self.hashes[None]).argmax(axis=2) == self.band
             if self.apart:
                 new &= self.own[start : start + step, None] != self.own[None]
             yield start, equal.mean(axis=2, dtype=np.float32), new
@@ -146,9 +151,10 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[list[Cell]]:
 
 
 def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
-    registers = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, REGISTERS)
+    sketches = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, REGISTERS + 4 * BANDS)
+    registers, hashes = np.ascontiguousarray(sketches[:, :REGISTERS]), np.ascontiguousarray(sketches[:, REGISTERS:]).view("<u4")
     band, low, high, own, node, root = (rows[c].to_numpy() for c in ("band", "low", "high", "own", "node", "root"))
-    return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
+    return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j], hashes[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
 def likely_pairs(members: DataFrame, sketches: DataFrame, nearest: bool, similarity: float) -> DataFrame:
@@ -229,8 +235,8 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bands, low = sketches(batch["text"].tolist())
-            yield batch[["node", "digest"]].assign(bands=bands, sketch=low)
+            bands, sketch = sketches(batch["text"].tolist())
+            yield batch[["node", "digest"]].assign(bands=bands, sketch=sketch)
 
     digest = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("node").cast("string")))
     signed = stored(chosen.withColumn("digest", digest).mapInPandas(sign, "node long, digest string, bands array<long>, sketch binary"), "signatures")

@@ -52,6 +52,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_pairs_that_share_a_bucket_all_meet(spark):
+    texts = []
+    for _ in range(3000):
+        words = prose(60).split()
+        texts += [" ".join(words), " ".join([*words[:-2], "edited", "end"])]
+    keys, sketch = near_dedup.sketches(texts)
+    members = spark.createDataFrame([(i, b, int(k), i) for i, row in enumerate(keys) for b, k in enumerate(row)], "node long, band int, bucket long, root long")
+    sketches = spark.createDataFrame([(i, bytearray(s)) for i, s in enumerate(sketch)], "node long, sketch binary")
+    found = near_dedup.likely_pairs(members, sketches, False, 0.8).collect()
+    want = [(i, i + 1) for i in range(0, len(texts), 2) if (keys[i] == keys[i + 1]).any()]
+    assert sorted(map(tuple, found)) == want
+
+
 def test_packing_holds_every_id_once(docs):
     rows = packing.packed_sequences(docs, TOKENIZER, window=256).collect()
     by_sequence, by_doc = {}, {}
