@@ -91,15 +91,26 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return float(shared / total) if total else 0.0
 
 
+def in_blocks(pairs: DataFrame) -> DataFrame:
+    """The (pivot, node) pairs with the block in which their texts are compared.
+
+    A block gets all pairs of a pivot, or about ``BLOCK`` of them where it has
+    more, and a few times ``BLOCK`` pairs in all.
+    """
+    blocks = max(LEAST_BLOCKS, pairs.count() // BLOCK)
+    # There are fewer of these than there are blocks.
+    large = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("parts")).filter("parts > 1")
+    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+    placed = pairs.join(F.broadcast(large), "pivot", "left").withColumn("block", F.pmod(F.xxhash64("pivot") + part, F.lit(blocks)).cast("int"))
+    return placed.select("pivot", "node", "block")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the (pivot, node) pairs whose multisets are similar enough.
 
-    Pairs are dealt into blocks by their pivot, and each text is sent once to
-    every block that needs it, however many pairs it is in.
+    Each text is sent once to every block that needs it, however many pairs it is in.
     """
-    pairs = checkpointed(pairs)
-    blocks = max(LEAST_BLOCKS, pairs.agg(F.approx_count_distinct("pivot")).first()[0] // BLOCK)
-    placed = pairs.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)).cast("int"))
+    placed = in_blocks(checkpointed(pairs))
     needed = placed.select("block", "node").union(placed.select("block", "pivot")).distinct().join(texts, "node").toDF("text_node", "text_block", "packed")
 
     def compare(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:

@@ -65,6 +65,13 @@ def test_pairs_that_share_a_bucket_all_meet(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_pairs_of_one_text_are_compared_in_several_blocks(spark):
+    pairs = spark.range(1, 40_001).selectExpr("if(id > 30000, id, 0L) as pivot", "id + 50000 as node")
+    placed = near_dedup.in_blocks(pairs)
+    assert placed.select("pivot", "node").exceptAll(pairs).isEmpty() and placed.count() == 40_000
+    assert placed.groupBy("block").count().agg(F.max("count")).first()[0] < 3 * near_dedup.BLOCK
+
+
 def test_packing_holds_every_id_once(docs):
     rows = packing.packed_sequences(docs, TOKENIZER, window=256).collect()
     by_sequence, by_doc = {}, {}
