@@ -24,6 +24,8 @@ from shopflow.session import fresh_folder
 
 #: Bytes of a file that are searched at once.
 BLOCK_BYTES = 1 << 22
+#: Ends a document in token files of this library's own; vocabularies of up to 65,535 tokens do not use it.
+END_ID = 0xFFFF
 #: Ids before each numbered document that hold its number, 15 bits each, so none is a separator.
 NUMBER_IDS = 5
 
@@ -141,7 +143,7 @@ def count_tokens(files: DataFrame, end_id: int, head: int = 0, continued: bool =
     return found.filter(inner).select("path", "start", "tokens", "head").unionByName(whole)
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 49407) -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:
     """Write all documents to token files and count each one's ids there."""
     folder = fresh_folder(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id)

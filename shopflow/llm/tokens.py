@@ -3,6 +3,8 @@
 The vocabulary splits texts at white space before it merges characters, so
 the ids of a text are the ids of its words, one after the other.  Words repeat
 a lot; each worker encodes a word once and joins the stored ids afterwards.
+Texts that contain one of the vocabulary's added tokens, such as an end mark,
+go through the tokenizer whole, since those are found before any splitting.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ class WordTokens(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
 
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word != (lower := word.lower()):
@@ -58,6 +62,9 @@ class WordTokens(dict):
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, as bytes; a null text has none."""
         for text in texts:
+            if text and self.added.search(text):
+                yield array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                continue
             words = list(filter(None, _SPACE.split(text))) if text and _SEPARATORS.search(text) else (text or "").split()
             yield b"".join(map(self.__getitem__, words))
             if len(self) > self.MOST_WORDS:

@@ -97,8 +97,7 @@ def test_packing_holds_every_id_once(docs):
 
 def test_word_memory_equals_the_tokenizer():
     tokens = packing.word_tokens(TOKENIZER)
-    texts = ["It's 2024, isn't it?\tYES!!", "naïve Ünïcode x\x1cy", "a<|endoftext|>b", "", "x" * 500]
-    tokens.tokenizer.encode_special_tokens = True
+    texts = ["It's 2024, isn't it?\tYES!!", "naïve Ünïcode x\x1cy", "a<|endoftext|>b", "<|startoftext|> A  <|endoftext|>", "<|ENDOFTEXT|>", "", "x" * 500]
     for text, ids in zip(texts, tokens.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -124,6 +123,13 @@ def test_token_files_round_trip_across_files(spark, docs, tmp_path):
     assert small["tokens"].tolist() == [n for n, _ in whole][: len(small)]
 
 
+def test_token_counts_of_texts_with_end_marks(spark, tmp_path):
+    texts = ["one two", "one<|endoftext|>two <|endoftext|>", "<|startoftext|>", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = token_files.document_token_counts(spark, str(tmp_path), TOKENIZER).collect()
+    assert sorted(map(tuple, found)) == [(0, 2), (1, 4), (2, 1), (3, 0)]
+
+
 def test_fingerprints_follow_edits(spark, docs):
     rows = edit_sketch.edit_fingerprints(docs).orderBy("doc_id").collect()
     texts = [r["text"] or "" for r in docs.orderBy("doc_id").collect()]
