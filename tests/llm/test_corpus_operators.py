@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.llm import edit_sketch, exact_search, lang_id, main_text, mixing, near_dedup, packing, token_files, toxicity, url_trust
-from shopflow.llm.deobfuscate import CharacterModel, words_of
+from shopflow.llm.deobfuscate import CharacterModel, tokens_of, words_of
 from shopflow.llm.html_blocks import blocks_in
 from shopflow.llm.sketch import shingle_counts
 
@@ -197,6 +197,11 @@ def test_disguised_words_are_restored():
     for token in ("r0tten", "r.o.t.t.e.n", "rotten\0", "ROTTEN!!!".lower(), "rottennnn"):
         assert "rotten" in words_of(token, letters)
     assert words_of("apple", letters) == ("apple",)
+    # Made-up disguises: words split by spaces, and words without any plain letter.
+    letters = CharacterModel(Counter({"rotten": 40, "bad": 30, "apple": 30, "banana": 30, "you": 30, "ass": 20, "other": 20}))
+    for text, word in {"y o u  r o t t e n": "rotten", "so b a d": "bad", "rot ten apple": "rotten", "@$$": "ass", "you r 0 t t 3 n": "rotten"}.items():
+        assert word in {w for t in tokens_of(text) for w in words_of(t, letters)}, text
+    assert words_of("2024", letters) == ()
 
 
 def test_toxicity_and_language_on_held_out_rows(spark):
