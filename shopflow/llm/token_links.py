@@ -242,7 +242,7 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_
             lists = [np.split(i, c)[: len(c)] for i, c in zip(found.ids, cut)]
             of_doc = np.searchsorted(np.concatenate([[0], cut[0]]), found.starts[0])
             groups = [[{"a": a, "b": b} for a, b in zip(lists[0][i:j], lists[1][i:j])] for i, j in zip(of_doc, of_doc[1:])]
-            yield pd.DataFrame({"key": rows["key"], "groups": groups})
+            yield pd.DataFrame({"key": rows["key"], "groups": groups}, dtype=object)
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = source.mapInPandas(run, f"key {source.schema['key'].dataType.simpleString()}, groups array<struct<a: array<int>, b: array<int>>>")
@@ -280,9 +280,10 @@ def _summaries(byte_level: str, pieces: str):
                     "times": [times[i:j].tobytes() for i, j in zip(bounds, bounds[1:])],
                     "pairs": None,
                     "holders": None,
-                }
+                },
+                dtype=object,
             )
-            yield pd.DataFrame({"batch": [task << 32 | number], "pairs": [pairs], "holders": [holders]}).reindex(columns=_COLUMNS)
+            yield pd.DataFrame([dict.fromkeys(_COLUMNS) | {"batch": task << 32 | number, "pairs": pairs, "holders": holders}], dtype=object)
 
     return run
 
@@ -294,7 +295,7 @@ def _link_sums(docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     """Each document's links by how common they are in the corpus."""
     common, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64)
     common[counts["place"]], best[counts["place"]] = counts["documents"], counts["best"]
-    out = docs[["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]].copy()
+    out = docs[["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]].astype(object)
     links = [(np.frombuffer(p, np.int32), np.frombuffer(t, np.int32).astype(np.int64)) for p, t in zip(docs["places"], docs["times"])]
     out["n_best"] = [int(best[p] @ t) for p, t in links]
     out["count_sum"] = [int(common[p] @ t) for p, t in links]
@@ -328,10 +329,10 @@ def link_tokenizers(docs: DataFrame, byte_level: str, pieces: str, key: str = "d
     first_id = F.floor(F.col("pair") / F.lit(_second_size(pieces)))
     highest = F.max("documents").over(Window.partitionBy(first_id))
     counts = counts.withColumn("best", (F.col("documents") == highest).cast("long"))
-    by_batch = named.join(counts, "pair").select("batch", "place", "documents", "best")
+    by_batch = named.join(counts, "pair").select(F.col("batch").alias("of"), "place", "documents", "best")
 
     rows = found.where("pairs IS NULL").drop("pairs", "holders")
-    summed = rows.groupBy("batch").cogroup(by_batch.groupBy("batch")).applyInPandas(
+    summed = rows.groupBy("batch").cogroup(by_batch.groupBy("of")).applyInPandas(
         _link_sums, f"key {kind}, {numbers}, groups_sha256 string, n_best long, count_sum long"
     )
     return summed.select(F.col("key").alias(key), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -19,8 +19,11 @@ from shopflow.llm.common import checkpointed, read_table
 ALLOW, BLOCK = "allow", "block"
 #: Host and path, and what the longest rule that fits a page says about it.
 RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
-#: Steps of PageRank, and the share of a score that is passed on in each.
-STEPS, DAMPING = 10, 0.85
+#: The share of a score that is passed on in each step of PageRank.
+DAMPING = 0.85
+#: Scores count as settled when all of them together grow by no more than this share
+#: over ``STEPS`` steps, and no further host is reached.
+SETTLED, STEPS = 0.001, 5
 #: Hosts are blocked where distrust makes up more than this share of both scores: three to one.
 DISTRUST_SHARE = 0.75
 _LINK = r"""(?i)<(?:a|area|link|iframe)\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -68,21 +71,31 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.filter("host != '' and host != target").toDF("source", "target", "weight").union(both)
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of every host that seeds reach, as (host, trust, distrust).
 
     ``seeds`` has (host, trust, distrust), the amounts each host starts with.
     Trust moves from source to target, distrust from target to source; a
-    host's score is shared among its links by weight.
+    host's score is shared among its links by weight.  Steps go on until every
+    host that links lead to has a score and the scores have settled.
     """
-    directed = links.withColumn("kind", F.lit("trust")).union(links.select(F.col("target"), F.col("source"), F.col("weight"), F.lit("distrust")))
-    total = Window.partitionBy("kind", "source")
-    shares = checkpointed(directed.withColumn("share", F.col("weight") / F.sum("weight").over(total)).select("kind", F.col("source").alias("host"), "target", "share"))
-    starts = checkpointed(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).filter("score > 0"))
-    scores = starts
-    for _ in range(steps):
-        moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = checkpointed(moved.union(starts.withColumn("score", F.col("score") * (1 - damping))).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+    ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "weight")
+    ways = ways.unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"), "weight"))
+    total = Window.partitionBy("kind", "host")
+    shares = checkpointed(ways.select("kind", "host", "target", (F.col("weight") / F.sum("weight").over(total)).alias("share")))
+    starts = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score")).filter("score > 0")
+    starts = checkpointed(starts.withColumn("score", F.col("score") * (1 - damping)))
+    # No score ever falls on the way from the seeds' own, so their sum tells how far they are.
+    scores, reached, amount = starts, -1, 0.0
+    while True:
+        now = scores.agg(F.count("*"), F.coalesce(F.sum("score"), F.lit(0.0))).first()
+        if now[0] == reached and now[1] - amount <= settled * now[1]:
+            break
+        reached, amount = now
+        for _ in range(STEPS):
+            moved = scores.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
+            scores = moved.unionByName(starts).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = checkpointed(scores)
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
