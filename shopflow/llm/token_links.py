@@ -32,8 +32,8 @@ from sentencepiece import SentencePieceProcessor
 
 from shopflow.llm.common import read_table, stored
 
-#: Characters of the documents that are merged together, about 150 MB of arrays.
-BATCH_CHARS = 8_000_000
+#: Characters of the documents that are merged together, about 100 MB of arrays.
+BATCH_CHARS = 4_000_000
 #: Words in one lane of the merge; longer documents take several lanes.
 LANE_WORDS = 400
 #: Words whose tokens a worker remembers, about 100 MB; the memory starts afresh beyond it.
