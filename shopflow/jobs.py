@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import activity, changes, logs, search
-from shopflow.sources.sinks import KeyedTable, archive_by_day, export_day, read_folder, write_by_topic
+from shopflow.sources.sinks import KeyedTable, archive_by_day, export_day, write_by_topic
 from shopflow.sources.tables import read_table
 
 
@@ -71,10 +71,8 @@ def rebuild_first_visits(spark: SparkSession, data_dir: str, target: str, days:
 def upsert_latest_users(spark: SparkSession, data_dir: str, target: str) -> None:
     """Upsert every user's latest record into the user table keyed by id."""
     table = KeyedTable(target, ["id"], [F.col("seq")], pick="last")
-    existing = read_folder(spark, target)
-    batch_id = 0 if existing is None else (existing.agg(F.max("batch_id")).first()[0] or 0) + 1
     users = changes.latest_users(changes.user_versions(read_table(spark, data_dir, "change_log")))
-    table.write_batch(users, batch_id)
+    table.write_batch(users)
 
 
 def export_sales_day(spark: SparkSession, data_dir: str, target: str, day) -> None:

@@ -38,11 +38,12 @@ def test_hours_sum_to_days(spark, sf001):
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     table = KeyedTable(str(tmp_path / "t"), ["k"], [F.col("v")], pick="last")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    table.write_batch(first, 0)
-    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    before = _rows(table.current(spark))
-    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
-    assert _rows(table.current(spark)) == before == [("a", 5, 1), ("b", 2, 0)]
+    table.write_batch(first, 0, "job")
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1, "job")
+    before = _rows(table.current(spark).select("k", "v"))
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 1, "job")
+    assert _rows(table.current(spark).select("k", "v")) == before == [("a", 5), ("b", 2)]
+    assert table.versions(spark).count() == 3
     snapshot(spark, table, str(tmp_path / "snap"))
     assert _rows(spark.read.parquet(str(tmp_path / "snap"))) == [("a", 5), ("b", 2)]
 

@@ -58,4 +58,4 @@ def test_user_upserts_keep_latest(spark, sf001, tmp_path):
     want = changes.latest_users(changes.user_versions(read_table(spark, sf001, "change_log")))
     cols = want.columns
     assert sorted(map(tuple, table.select(*cols).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+    assert spark.read.parquet(out).select("written").distinct().count() == 2
