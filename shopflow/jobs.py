@@ -12,7 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import activity, changes, logs, search
+from shopflow.functions.timeparts import is_local_datetime
+from shopflow.operators import activity, changes, logs, messages, sales, search
+from shopflow.sources.filesets import FileSets
 from shopflow.sources.sinks import KeyedTable, archive_by_day, export_day, write_by_topic
 from shopflow.sources.tables import read_table
 
@@ -57,6 +59,23 @@ def route_changes(spark: SparkSession, data_dir: str, target: str, delivery: str
     write_by_topic(changes.route_changes(read_table(spark, data_dir, "change_log")), target, delivery=delivery)
 
 
+def replay_sales(spark: SparkSession, topics: str, target: str) -> KeyedTable:
+    """Rebuild the full sales table from the messages under ``topics``.
+
+    Sales go to ``target/sales``, keyed by line id; messages that no job can use
+    go to ``target/quarantine`` with the reason.
+    """
+    stored = spark.read.schema(messages.MESSAGE).json(topics)
+    usable_time = is_local_datetime(F.try_element_at("image", F.lit("create_time")))
+    FileSets(f"{target}/quarantine", "reason").add(messages.message_rejects(stored, usable_time))
+    log = messages.as_change_log(stored)
+    lines = sales.latest_line_per_id(changes.line_versions(log).where(F.col("order_id").isNotNull()))
+    rows = sales.full_sales(changes.latest_orders(changes.order_versions(log)), lines, changes.latest_users(changes.user_versions(log)))
+    table = KeyedTable(f"{target}/sales", ["order_detail_id"], [], partition_col="dt")
+    table.write_batch(rows)
+    return table
+
+
 def rebuild_first_visits(spark: SparkSession, data_dir: str, target: str, days: Iterable | None = None) -> None:
     """Overwrite only the chosen days (default all) of the daily first-launch table."""
     visits = activity.first_visits(read_table(spark, data_dir, "startup_logs"), days)

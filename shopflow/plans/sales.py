@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow import jobs
 from shopflow.operators import changes, sales
+from shopflow.session import fresh_folder
 from shopflow.sources.tables import read_table
 
 
@@ -37,3 +39,10 @@ def sale_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale table in one batch: lines joined to orders within 300 s, with buyers."""
     log = _changes(spark, data_dir)
     return sales.sale_details(changes.order_versions(log), changes.line_versions(log), changes.user_versions(log))
+
+
+def sales_topics_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full sales table, rebuilt from the messages that the change log sends to the topics."""
+    target = fresh_folder(spark, "sales_topics_replay")
+    jobs.route_changes(spark, data_dir, f"{target}/topics")
+    return jobs.replay_sales(spark, f"{target}/topics", target).current(spark).select(*sales.SALE_COLUMNS)
