@@ -30,6 +30,8 @@ REGISTERS = 256
 BLOCK = 1024
 #: Tasks that share the comparison of texts at least.
 LEAST_BLOCKS = 64
+#: Times that members are compared with one pivot before all that is left is compared.
+PIVOT_ROUNDS = 3
 #: Steps after which groups found so far are joined well enough to skip most pairs inside them.
 ROUGH_STEPS = 3
 
@@ -168,14 +170,47 @@ def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
     return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j], hashes[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
-def likely_pairs(members: DataFrame, sketches: DataFrame, nearest: bool, similarity: float) -> DataFrame:
+def closest_pivots(members: DataFrame, attempt: int) -> DataFrame:
+    """One pair for each member that is not yet joined to all it shares buckets with.
+
+    Every bucket has one member as its pivot, another one in each ``attempt``.
+    A member meets the pivot that it shares most buckets with, so a group of any size
+    costs one comparison for each member.
+    """
+    pick = F.struct(F.xxhash64(F.lit(attempt), "node").alias("draw"), "node", "root")
+    pivots = members.groupBy("bucket").agg(F.min(pick).alias("pivot"), (F.min("root") != F.max("root")).alias("open")).filter("open")
+    shared = members.join(pivots, "bucket").filter("root != pivot.root").groupBy("node", F.col("pivot.node").alias("pivot")).agg(F.count("*").alias("n"))
+    closest = shared.groupBy("node").agg(F.max(F.struct("n", "pivot")).alias("best")).select(F.col("best.pivot").alias("pivot"), "node")
+    return closest.select(F.least("pivot", "node").alias("pivot"), F.greatest("pivot", "node").alias("node")).distinct()
+
+
+def _cells_of(members: DataFrame) -> DataFrame:
+    """The cells in which members of open buckets meet, as (bucket, low, high, own, band, node, root).
+
+    A bucket of up to ``BLOCK`` members is one cell.  In a larger one the members of
+    its largest group need not meet each other: they are placed in blocks after
+    all others, and go only to the cells of those.
+    """
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK)).cast("int")
+    large = F.col("n") > BLOCK
+    buckets = buckets.select(
+        "bucket", F.when(large, F.col("largest.root")).alias("joined"), F.when(large, blocks(F.col("n") - F.col("largest.n"))).otherwise(1).alias("others"), F.when(large, blocks(F.col("largest.n"))).otherwise(0).alias("rest")
+    )
+    placed = members.join(buckets, "bucket").withColumn("inside", F.coalesce(F.col("root") == F.col("joined"), F.lit(False)))
+    spread = F.xxhash64("node")
+    placed = placed.withColumn("own", F.when(F.col("inside"), F.col("others") + F.pmod(spread, "rest")).otherwise(F.pmod(spread, "others")).cast("int"))
+    last = F.when(F.col("inside"), F.col("others")).otherwise(F.col("others") + F.col("rest")) - 1
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root")
+
+
+def likely_pairs(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Pairs of members with different roots that share a bucket and may be similar enough, by their registers.
 
-    With ``nearest``, each member meets only the one most like it, which joins
-    most of a group with one pair per member; otherwise all likely pairs are
-    returned.  Large buckets are split into blocks, and each two blocks meet in
-    a cell of their own, so no task holds a whole bucket.  A pair is returned in
-    its first common band only.
+    Each two blocks of a large bucket meet in a cell of their own, so no task
+    holds a whole bucket.  A pair is returned in its first common band only.
     """
     # Fewer equal registers than three deviations below the wanted share rule a pair out.
     likely = similarity - 3 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
@@ -186,25 +221,15 @@ def likely_pairs(members: DataFrame, sketches: DataFrame, nearest: bool, similar
             for cell in cells:
                 for start, share, new in cell.agreement():
                     share[cell.root[start : start + len(share), None] == cell.root[None]] = 0
-                    if nearest:
-                        row, other = np.arange(len(share)), share.argmax(axis=1)
-                        good = (share[row, other] >= likely) & new[row, other]
-                        row, other = row[good], other[good]
-                    else:
-                        row, other = np.nonzero((share >= likely) & new)
-                        row, other = row[row + start > other], other[row + start > other]
+                    row, other = np.nonzero((share >= likely) & new)
+                    row, other = row[row + start > other], other[row + start > other]
                     left.append(cell.node[other])
                     right.append(cell.node[start + row])
             a, b = np.concatenate(left), np.concatenate(right)
             yield pd.DataFrame({"pivot": np.minimum(a, b), "node": np.maximum(a, b)})
 
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("open")).filter("n > 1 and open")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root").join(sketches, "node")
-    met = placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(meet, "pivot long, node long")
-    return met.distinct() if nearest else met
+    placed = _cells_of(members).join(sketches, "node")
+    return placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(meet, "pivot long, node long")
 
 
 def components(links: DataFrame, steps: int | None = None) -> DataFrame:
@@ -269,13 +294,14 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     texts = stored(small.groupBy("node").agg(F.min("packed").alias("packed")), "candidate-texts")
     registers = checkpointed(signed.select("node", "sketch").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch")))
 
-    # Two rounds join most of each group; the last compares whatever is still apart.
+    # Pivots join most of each group; then all that is still apart is compared.
     links, rooted = None, members.withColumn("root", F.col("node"))
-    for nearest in (True, True, False):
-        found = checkpointed(_verified(likely_pairs(rooted, registers, nearest, similarity), texts, similarity))
+    for attempt in range(PIVOT_ROUNDS + 1):
+        pairs = closest_pivots(rooted, attempt) if attempt < PIVOT_ROUNDS else likely_pairs(rooted, registers, similarity)
+        found = checkpointed(_verified(pairs, texts, similarity))
         links = found if links is None else links.union(found)
-        if nearest:
-            rooted = members.join(components(links, ROUGH_STEPS), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        if attempt < PIVOT_ROUNDS:
+            rooted = checkpointed(members.join(components(links, ROUGH_STEPS), "node", "left").withColumn("root", F.coalesce("root", "node")))
     roots = components(links.union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))

@@ -32,8 +32,8 @@ def word_tokens(path: str) -> "WordTokens":
 class WordTokens(dict):
     """Ids of each word seen so far, as little-endian unsigned 32-bit bytes."""
 
-    #: Words kept at a time, about 150 MB; the memory starts afresh beyond it.
-    MOST_WORDS = 700_000
+    #: Words kept at a time, about 75 MB; the memory starts afresh beyond it.
+    MOST_WORDS = 350_000
 
     def __init__(self, path: str):
         super().__init__()

@@ -60,11 +60,25 @@ def test_pairs_that_share_a_bucket_all_meet(spark):
     keys, sketch = near_dedup.sketches(texts)
     members = spark.createDataFrame([(i, b, int(k), i) for i, row in enumerate(keys) for b, k in enumerate(row)], "node long, band int, bucket long, root long")
     sketches = spark.createDataFrame([(i, bytearray(s)) for i, s in enumerate(sketch)], "node long, sketch binary")
-    found = near_dedup.likely_pairs(members, sketches, False, 0.8).collect()
+    found = near_dedup.likely_pairs(members, sketches, 0.8).collect()
     want = [(i, i + 1) for i in range(0, len(texts), 2) if (keys[i] == keys[i + 1]).any()]
     assert sorted(map(tuple, found)) == want
 
 
+def test_large_buckets_meet_all_groups(spark, monkeypatch):
+    # One bucket: a group of 60 that is joined, and 12 others; every pair of different groups meets once.
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    members = spark.createDataFrame([(i, 0, 5, 0 if i < 60 else i) for i in range(72)], "node long, band int, bucket long, root long")
+    cells = {}
+    for r in near_dedup._cells_of(members).collect():
+        cells.setdefault((r["low"], r["high"]), []).append(r)
+    met = Counter()
+    for (low, high), rows in cells.items():
+        met.update((a["node"], b["node"]) for a in rows for b in rows if a["node"] < b["node"] and a["root"] != b["root"] and (low == high or a["own"] != b["own"]))
+    assert met == Counter((a, b) for a in range(72) for b in range(a + 1, 72) if b >= 60)
+    assert sum(map(len, cells.values())) < 60 * 3 + 12 * 15
+
+
 def test_pairs_of_one_text_are_compared_in_several_blocks(spark):
     pairs = spark.range(1, 40_001).selectExpr("if(id > 30000, id, 0L) as pivot", "id + 50000 as node")
     placed = near_dedup.in_blocks(pairs)
