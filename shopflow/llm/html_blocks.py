@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-#: Comments, elements whose content is never page text, tags, and text between them.
-_PIECES = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|textarea|iframe|object|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
-    r"|([^<]+|<)",
-    re.I | re.S,
-)
+#: What may stand in a tag: a ``>`` inside a quoted value does not end it.
+_QUOTED = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
+
+
+def _pieces_with(inside: str) -> re.Pattern:
+    """Comments, elements whose content is never page text, tags, and text between them."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        r"|<(script|style|title|template|noscript|textarea|iframe|object|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+        rf"|<(/?)([a-z][a-z0-9:-]*)({inside})>"
+        r"|<[!?/][^>]*>"
+        r"|([^<]+|<)",
+        re.I | re.S,
+    )
+
+
+_PIECES, _UNQUOTED_PIECES = _pieces_with(_QUOTED), _pieces_with("[^>]*")
+#: After the last ``>`` all is text but for a comment.
+_REST = re.compile(r"<!--.*|()()()()((?:(?!<!--).)+)", re.S)
+_TAG_START = re.compile(r"</?[a-z]", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -23,6 +35,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements further inside count as their parent's siblings, as in browsers.
+MOST_LEVELS = 200
+#: Words of an element's names that its path tells.
+MOST_NAMES = 20
 #: Opening one of these ends an open one of the same group.
 _SIBLINGS = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
@@ -36,6 +52,21 @@ class Block:
     linked: int
 
 
+def _pieces_of(markup: str) -> Iterator[re.Match]:
+    """The pieces of a page in order, in time that grows with its length.
+
+    Where a quote leaves no end for a tag, tags end at their next ``>`` from there on.
+    """
+    at, pattern, last_end = 0, _PIECES, markup.rfind(">")
+    while at < len(markup):
+        piece = (pattern if at <= last_end else _REST).match(markup, at)
+        if piece[5] == "<" and pattern is _PIECES and at < last_end and _TAG_START.match(markup, at):
+            pattern = _UNQUOTED_PIECES
+            continue
+        yield piece
+        at = piece.end()
+
+
 def blocks_in(markup: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space joined.
 
@@ -56,7 +87,7 @@ def blocks_in(markup: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for piece in _PIECES.finditer(markup):
+    for piece in _pieces_of(markup):
         text = piece[5]
         if text is not None:
             pieces.append(text)
@@ -82,7 +113,9 @@ def blocks_in(markup: str) -> list[Block]:
             group = _SIBLINGS.get(tag)
             if open_tags and (open_tags[-1][0] == "p" or group and _SIBLINGS.get(open_tags[-1][0]) == group):
                 open_tags.pop()
-            names = [part for found in _NAMES.findall(piece[4]) for part in _NAME_PART.findall("".join(found).lower())]
+            if len(open_tags) == MOST_LEVELS:
+                open_tags.pop()
+            names = [part for found in _NAMES.findall(piece[4]) for part in _NAME_PART.findall("".join(found).lower())][:MOST_NAMES]
             open_tags.append((tag, (tag, *("." + name for name in names))))
     flush()
     return blocks

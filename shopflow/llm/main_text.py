@@ -28,7 +28,7 @@ PATH_SLOTS, WORD_SLOTS, SHAPE = 96, 32, 6
 INPUTS = PATH_SLOTS + WORD_SLOTS + SHAPE
 UNITS = 24
 #: Made-up pages the labeller learns from, and how often it reads them.
-PAGES, EPOCHS = 4000, 4
+PAGES, EPOCHS = 4000, 6
 #: Blocks that run through the network together, padding included.
 BLOCKS_AT_ONCE = 20_000
 

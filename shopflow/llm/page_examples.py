@@ -73,7 +73,7 @@ class PageWriter:
 
     def main_part(self) -> str:
         kind = self.rng.random()
-        text = lambda: MARK + self.prose()
+        text = lambda: MARK + (self.short_line() if self.chance(0.15) else self.prose())
         if kind < 0.72:
             return self.element("p", self.one(["", "", "", "<b>", "<br>"]) + text() + self.one(["", "", "<br>"]))
         if kind < 0.8:
@@ -82,6 +82,16 @@ class PageWriter:
             return self.element(self.one(["ul", "ol"]), "".join(self.element("li", text()) for _ in range(int(self.rng.integers(2, 6)))))
         return self.element(self.one(["blockquote", "pre", "div", "figcaption", "dd"]), text())
 
+    def long_article(self) -> list[str]:
+        """Many short paragraphs, in some articles mostly the same few."""
+        lines, repeats = [self.short_line() for _ in range(int(self.rng.integers(1, 5)))], self.one([0.0, 0.5, 0.95])
+        text = lambda: MARK + (self.one(lines) if self.chance(repeats) else self.short_line())
+        return [self.element("p", self.one(["", "", "", "<b>"]) + text() + self.one(["", "", "<br>"])) for _ in range(int(self.rng.integers(16, 250)))]
+
+    def short_line(self) -> str:
+        line = self.sentence(int(self.rng.integers(1, 3 if self.chance(0.4) else 9)))
+        return line.rstrip(".?!") if self.chance(0.3) else line
+
     def other_text(self, kind: str) -> str:
         cues = PHRASES[kind].split()
         if self.chance(0.4):
@@ -99,7 +109,7 @@ class PageWriter:
         return self.region(kind, self.other_text(kind) if single else "".join(self.element(wrap, self.other_text(kind)) for _ in range(count)))
 
     def page(self) -> str:
-        parts = [self.main_part() for _ in range(int(self.rng.integers(1, 16)))]
+        parts = self.long_article() if self.chance(0.08) else [self.main_part() for _ in range(int(self.rng.integers(1, 16)))]
         if self.chance(0.8):
             parts.insert(0, f"<h1>{MARK}{self.sentence(int(self.rng.integers(1, 12)))}</h1>")
         for kind, p in (("advert", 0.3), ("share", 0.3), ("side", 0.15), ("form", 0.1), ("comments", 0.12), ("menu", 0.08)):

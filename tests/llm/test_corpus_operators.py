@@ -1,11 +1,15 @@
 """Corpus operators against brute-force versions and round trips, on small made-up rows."""
 
+import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +179,30 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, exact_search.top_k(df, F.col("vec_id") % 50 == 0).collect())) == want
 
 
+def test_scores_of_large_components_are_exact(spark):
+    rng = np.random.default_rng(6)
+    vectors = [(rng.normal(size=8) * 10.0 ** (i % 9)).tolist() for i in range(60)] + [[1e15, 3.0, 1e300, 0, 0, 0, 0, 0], [2.0**54, 1.0, 0, 0, 0, 0, 0, 0.5]]
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = [[math.floor(Fraction(x) * 256) for x in v] for v in vectors]
+    want = []
+    for q in (0, 50):
+        fits = lambda score: max(1 - 2**63, min(2**63 - 1, score))
+        ranked = sorted((-fits(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in enumerate(whole) if i != q)[:5]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(ranked)]
+    assert sorted(map(tuple, exact_search.top_k(df, F.col("vec_id") % 50 == 0).collect())) == want
+
+
+def test_segment_bounds_exclude_most_vectors(data_root):
+    table = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet").to_pydict()
+    vectors, ids = np.array(table["embedding"], np.float64), np.array(table["vec_id"])
+    turned = vectors @ exact_search.leading_directions(vectors)
+    queries = np.flatnonzero(ids % 50 == 0)
+    alive = exact_search.possible_best(turned[queries], turned, ids[queries, None] == ids, 5)
+    assert alive.mean() < 0.25
+    scores = np.where(ids[queries, None] == ids, -np.inf, vectors[queries] @ vectors.T)
+    assert np.take_along_axis(alive, np.argsort(-scores, axis=1)[:, :5], axis=1).all()
+
+
 def test_mix_meets_targets(docs):
     found = mixing.mix_sources(docs.withColumn("sources", F.array("source"))).collect()
     taken, target = Counter(), {}
@@ -253,6 +281,26 @@ def test_main_text_of_pages(spark):
     assert np.mean(right) > 0.97
 
 
+def test_long_articles_of_short_paragraphs_stay_whole():
+    # Made up for the test: menus and footers around many short, mostly equal paragraphs.
+    menu, end = "<nav><ul><li><a href=/>Home</a><li><a href=/b>About</a></ul></nav>", "<footer>&copy; 2024 all rights reserved</footer>"
+    articles = [["Oh no."] * 180, [f"Part {n}." for n in range(120)], ["Yes", "No, not at all."] * 60]
+    pages = [f"<html><body>{menu}<article><h1>A title</h1>{''.join(f'<p>{p}</p>' for p in parts)}</article>{end}</body></html>" for parts in articles]
+    for text, parts in zip(main_text.trained_labeller().main_text(pages), articles):
+        # A learned labeller may miss a line, but never a run of them, and adds nothing.
+        missed = Counter(["A title", *parts]) - Counter(text.split("\n"))
+        assert missed.total() <= 1 and not Counter(text.split("\n")) - Counter(["A title", *parts])
+
+
+def test_broken_markup_is_read_in_linear_time():
+    start = time.monotonic()
+    for markup in ('<p "' * 50_000, "<p a" * 50_000, '<a t=">"' * 30_000, "<div>x" * 20_000, "<div>" * 5000 + "</b2>x" * 20_000):
+        blocks_in(markup)
+    assert time.monotonic() - start < 20
+    assert [b.text for b in blocks_in('<a title="x > y">in</a><p class="open>one</p><p>two</p>')] == ["in", "one", "two"]
+    assert [b.text for b in blocks_in("<p>a < b</p> 1 < 2 <!-- open <p>")] == ["a < b", "1 < 2"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_dedup.duplicate_classes(docs).isEmpty() and packing.packed_sequences(docs, TOKENIZER).isEmpty()
