@@ -20,6 +20,11 @@ STARTUP_TOPIC = "topic_start"
 EVENT_TOPIC = "topic_event"
 START_MARKER = "start"
 
+#: Private characters that stand for others while numbers are marked.
+_NUMBER, _BACKSLASH, _QUOTE = "\ue000", "\ue001", "\ue002"
+#: Numbers that a parser may round: more digits than a decimal holds, or an exponent.
+_ROUNDED = r"[0-9.]{38}|[0-9][eE][-+0-9]"
+
 
 def with_parsed_json(lines: DataFrame) -> DataFrame:
     """Add ``trimmed`` (the line without edge white space) and ``parsed``.
@@ -31,11 +36,28 @@ def with_parsed_json(lines: DataFrame) -> DataFrame:
     as the only element of a list and again as a member of an object, a line
     passes both only if it is one object and nothing else.
     """
-    staged = lines.withColumn("trimmed", java_trim(F.col("line")))
-    braced = F.coalesce(F.col("trimmed").startswith("{") & F.col("trimmed").endswith("}"), F.lit(False))
-    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "trimmed", F.lit("]"))), "$", "array<variant>")) == 1
-    member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "trimmed", F.lit("}"))), "$.v", "variant")
-    return staged.withColumn("parsed", F.when(braced & alone, member))
+    return lines.withColumn("trimmed", java_trim(F.col("line"))).withColumn("parsed", one_object(F.col("trimmed")))
+
+
+def one_object(text: Column) -> Column:
+    """Trimmed text as a Variant if it is exactly one JSON object, else NULL."""
+    braced = F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False))
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    return F.when(braced & alone, member)
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with every number as a marked string, so that parsing leaves it as it is written."""
+    plain = F.replace(F.replace(text, F.lit(r"\\"), F.lit(_BACKSLASH)), F.lit(r"\""), F.lit(_QUOTE))
+    # A string is matched whole and keeps an empty mark, which is then removed.
+    marked = F.regexp_replace(plain, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', f'$1"{_NUMBER}$2{_NUMBER}"')
+    marked = F.replace(marked, F.lit(f'"{_NUMBER}{_NUMBER}"'), F.lit(""))
+    return F.replace(F.replace(marked, F.lit(_QUOTE), F.lit(r"\"")), F.lit(_BACKSLASH), F.lit(r"\\"))
+
+
+def unmark_numbers(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(f'"{_NUMBER}'), F.lit("")), F.lit(f'{_NUMBER}"'), F.lit(""))
 
 
 def _type_field() -> Column:
@@ -57,7 +79,7 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
     """Accepted JSON logs, stamped with the arrival time and routed by type.
 
     ``value`` is the object with ``ts`` set to the arrival time in epoch
-    milliseconds; other keys keep their JSON types and nesting.  ``topic`` is
+    milliseconds; other keys keep their JSON types and nesting, and numbers all their digits.  ``topic`` is
     ``startup`` for an exact ``"type":"startup"``, else ``event``.
     """
     routed = stamp_and_route_parsed(with_parsed_json(lines)).where(F.col("value").isNotNull())
@@ -67,18 +89,22 @@ def stamp_and_route(lines: DataFrame) -> DataFrame:
 def stamp_and_route_parsed(staged: DataFrame) -> DataFrame:
     """``stamp_and_route`` over the output of ``with_parsed_json``, keeping
     every line: rejected ones have NULL ``topic`` and ``value``."""
-    obj = F.try_variant_get(F.col("parsed"), "$", "map<string,variant>")
-    stamped = F.map_concat(
-        F.map_filter(obj, lambda k, v: k != F.lit("ts")),
-        F.create_map(F.lit("ts"), F.parse_json(epoch_millis(F.col("arrival_time")).cast("string"))),
-    )
+    arrival = F.create_map(F.lit("ts"), F.parse_json(epoch_millis(F.col("arrival_time")).cast("string")))
+
+    def stamped(parsed: Column) -> Column:
+        obj = F.try_variant_get(parsed, "$", "map<string,variant>")
+        return F.to_json(F.map_concat(F.map_filter(obj, lambda k, v: k != F.lit("ts")), arrival))
+
+    # Few lines hold such numbers; only those are parsed again.
+    exact = F.col("trimmed").rlike(_ROUNDED) & ~F.col("trimmed").rlike(f"[{_NUMBER}{_BACKSLASH}{_QUOTE}]")
+    value = F.when(exact, unmark_numbers(stamped(F.try_parse_json(mark_numbers(F.col("trimmed")))))).otherwise(stamped(F.col("parsed")))
     accepted = F.col("parsed").isNotNull()
     return staged.select(
         "seq",
         "arrival_time",
         "line",
         F.when(accepted, F.when(_type_field() == "startup", "startup").otherwise("event")).alias("topic"),
-        F.when(accepted, F.to_json(stamped)).alias("value"),
+        F.when(accepted, value).alias("value"),
         utc_date_of_timestamp(F.col("arrival_time")).alias("arrival_date"),
     )
 
@@ -128,6 +154,46 @@ def clean_and_route(lines: DataFrame, marker: str = START_MARKER) -> DataFrame:
     return one_per_seq(checked)
 
 
+def _uploads(lines: DataFrame) -> DataFrame:
+    """Framed uploads that pass the agent's checks, with their ``body`` as a Variant or NULL."""
+    topic, server_ts, _ = check_agent_line(F.col("line"))
+    framed = lines.where(topic == EVENT_TOPIC).withColumn("server_ts", server_ts)
+    return framed.withColumn("body", one_object(java_trim(F.get(F.split("line", r"\|"), 1))))
+
+
+def upload_actions(lines: DataFrame) -> DataFrame:
+    """One row per action in the list ``et`` of each framed upload.
+
+    ``entry_index`` is the entry's place in the list, from 0; entries that are not
+    objects give no row.  Device and account come from the upload's head ``cm``.
+    Missing keys and JSON nulls are NULL, as is a time that is no number.
+    """
+    entries = _uploads(lines).select("seq", "server_ts", "body", F.posexplode(F.try_variant_get("body", "$.et", "array<variant>")).alias("entry_index", "entry"))
+    entries = entries.where(F.schema_of_variant("entry").startswith("OBJECT"))
+    text = lambda source, path: F.try_variant_get(source, path, "string")
+    time, kv = F.try_variant_get("entry", "$.ett", "variant"), F.try_variant_get("entry", "$.kv", "variant")
+    kind = F.schema_of_variant(time)
+    action_ts = F.when(kind == "STRING", F.when(text("entry", "$.ett").rlike(r"^[0-9]+\z"), text("entry", "$.ett").try_cast("bigint")))
+    action_ts = action_ts.when(kind != "BOOLEAN", F.try_variant_get("entry", "$.ett", "bigint"))
+    actions = entries.select(
+        "seq",
+        "entry_index",
+        "server_ts",
+        text("body", "$.cm.mid").alias("mid"),
+        text("body", "$.cm.uid").alias("uid"),
+        text("entry", "$.en").alias("action"),
+        action_ts.alias("action_ts"),
+        F.when(~F.is_variant_null(kv), F.to_json(kv)).alias("kv"),
+    )
+    return one_per_seq(actions, "entry_index")
+
+
+def unreadable_uploads(lines: DataFrame) -> DataFrame:
+    """Framed uploads whose body is not one JSON object, for the quarantine."""
+    broken = _uploads(lines).where(F.col("body").isNull())
+    return one_per_seq(broken.select("seq", "arrival_time", "line", F.lit("body_not_json").alias("reject_reason")))
+
+
 def reject_summary(lines: DataFrame, marker: str = START_MARKER) -> DataFrame:
     """Distinct lines per arrival day, topic and reject reason.
 

@@ -38,6 +38,11 @@ def new_devices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.new_devices_by_day(read_table(spark, data_dir, "startup_logs"))
 
 
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices first seen on a day come back on each later day."""
+    return activity.device_retention(activity.device_days(read_table(spark, data_dir, "startup_logs")))
+
+
 def match_device_startups(spark: SparkSession, data_dir: str, mid: str = SUPPORT_DEVICE) -> DataFrame:
     """Every launch of one device, for support."""
     return activity.match_device(read_table(spark, data_dir, "startup_logs"), mid)

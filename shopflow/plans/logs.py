@@ -30,3 +30,8 @@ def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_collector_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted JSON app logs, stamped with arrival time and routed by type."""
     return logs.stamp_and_route(_lines(spark, data_dir))
+
+
+def framed_upload_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action inside the framed uploads, with its device and account."""
+    return logs.upload_actions(_lines(spark, data_dir))

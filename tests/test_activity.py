@@ -13,6 +13,7 @@ QUERIES = [
     "log_decode_rejects",
     "dau_hour_compare",
     "active_devices_by_hour",
+    "device_retention",
 ]
 
 
@@ -81,3 +82,11 @@ def test_hour_compare_shape(spark, sf001):
 def test_first_visits_plan_has_no_python(spark, sf001):
     plan = activity.dau_by_hour(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_device_days_grow_by_new_days_only(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/startup_logs.parquet")
+    cut = _ms("2024-03-08 12:00:00")
+    known = ops.device_days(log.where(f"ts < {cut}"))
+    grown = ops.device_days(log.where(f"ts >= {cut}"), known)
+    assert sorted(grown.collect()) == sorted(ops.device_days(log).collect())

@@ -80,3 +80,59 @@ def test_tagging_and_intake(spark):
     assert [routed[i].topic for i in range(5)] == ["startup", "event", "event", "event", "event"]
     assert str(routed[0].arrival_date) == "2024-03-01"
     assert ops.collector_rejects(df).count() == len(values) - 5
+
+
+def test_numbers_keep_all_digits(spark):
+    # Made-up collector lines for the test.
+    digits = "123456789012345678901234567890123456789012345"
+    nested = r'{"type":"event","n":%s,"deep":{"e":[1e400,-2.5E-7]},"s":"a \"1e400\" \\","t":"\\\"9e9","é\n":"1e5"}' % digits
+    lines = _lines(spark, [nested, '{"type":"startup","n":1e400,"s":""}', '{"ts":1e400}'])
+    values = {r.seq: r.value for r in ops.stamp_and_route(lines).collect()}
+    read = lambda text: json.loads(text, parse_float=str, parse_int=str)
+    assert read(values[0]) == read(nested) | {"ts": "1709294400000"}
+    assert sorted(values) == [0, 1, 2] and read(values[2]) == {"ts": "1709294400000"}
+
+
+def _actions(rows):
+    """What framed uploads report, read line by line."""
+    text = lambda v: v if v is None or isinstance(v, str) else json.dumps(v)
+    for r in rows:
+        server_ts, body = r.line.split("|")[:2]
+        try:
+            body = json.loads(body)
+        except ValueError:
+            continue
+        head = body.get("cm") or {}
+        for i, e in enumerate(body.get("et") or []):
+            if isinstance(e, dict):
+                time = e.get("ett")
+                time = int(time) if isinstance(time, int) and not isinstance(time, bool) or isinstance(time, str) and time.isdigit() else None
+                yield r.seq, i, int(server_ts), text(head.get("mid")), text(head.get("uid")), text(e.get("en")), time, e.get("kv")
+
+
+def _found(df):
+    return sorted(((*r[:7], r.kv and json.loads(r.kv)) for r in df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_upload_actions_equal_plain_reading(spark, data_root, scale):
+    routed = logs.agent_log_clean_route(spark, f"{data_root}/{scale}").where("topic = 'topic_event'")
+    want = sorted(_actions(routed.collect()), key=repr)
+    assert want and _found(logs.framed_upload_actions(spark, f"{data_root}/{scale}")) == want
+
+
+def test_odd_upload_actions(spark):
+    # Made-up uploads for the test, some deliberately malformed.
+    entry = '{"ett":"17","en":" A ","kv":{"x":[1,null]}}'
+    values = [
+        '1704067200000|{"cm":{"mid":"m","uid":null},"et":[%s,5,%s,{"ett":12,"kv":null},{"ett":"1x"},{"ett":true}]}' % (entry, entry),
+        '1704067200000|{"et":[]}',
+        '1704067200000|{"et":7}',
+        '1704067200000|{"et":[{}]} {}',
+        '{"en":"start","et":[{}]}',
+    ]
+    lines = _lines(spark, values)
+    kv = {"x": [1, None]}
+    want = [(0, 0, "m", " A ", 17, kv), (0, 2, "m", " A ", 17, kv), (0, 3, "m", None, 12, None), (0, 4, "m", None, None, None), (0, 5, "m", None, None, None)]
+    assert _found(ops.upload_actions(lines.union(lines))) == sorted(((s, i, 1704067200000, m, None, a, t, k) for s, i, m, a, t, k in want), key=repr)
+    assert [tuple(r)[::3] for r in ops.unreadable_uploads(lines).collect()] == [(3, "body_not_json")]
