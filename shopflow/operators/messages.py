@@ -14,8 +14,6 @@ from shopflow.operators.changes import ROUTES, SHOP_DB
 
 #: What a stored message has; ``value`` is the after-image.
 MESSAGE = "seq long, row_index int, topic string, arrival_time timestamp, value string"
-#: Rows of one change entry that a position has room for.
-ROWS_OF_ENTRY = 1 << 20
 
 
 def _image() -> Column:
@@ -23,15 +21,17 @@ def _image() -> Column:
 
 
 def as_change_log(messages: DataFrame, db: str = SHOP_DB) -> DataFrame:
-    """Messages as entries of one row each, in the order of their positions.
+    """Messages as entries of one row each, which keep their positions.
 
-    ``seq`` becomes the position (seq, row_index) as one number.  Messages that
+    ``first_row`` is the place that the row had in its entry, so rows are told
+    apart by (seq, row_index) as before, however large ``seq`` is.  Messages that
     are not a JSON object have no row, so no job sees them.
     """
     table = F.create_map(*[F.lit(part) for name, _, topic in ROUTES for part in (topic, name)])
     after = F.transform(F.map_entries("image"), lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value")))
     return messages.withColumn("image", _image()).where(F.col("image").isNotNull()).select(
-        (F.col("seq") * ROWS_OF_ENTRY + F.col("row_index")).alias("seq"),
+        "seq",
+        F.col("row_index").alias("first_row"),
         "arrival_time",
         F.lit("ROWDATA").alias("entry_type"),
         F.lit(db).alias("db_name"),

@@ -126,6 +126,20 @@ def test_sales_from_topics_equal_plain_lookups(spark, data_root, scale):
     assert _rows(found) == sorted(_by_hand(read_table(spark, data_dir, "change_log").collect()), key=repr)
 
 
+def test_messages_keep_positions_of_any_size(spark, tmp_path):
+    # Made-up messages, positioned as in the partitions 100 and above of a topic.
+    far = 100 << 40
+    values = [
+        (far, 0, "order", '{"id":"1","create_time":"2024-03-08 10:00:00","order_status":"old"}'),
+        (far, 1, "order", '{"id":"1","create_time":"2024-03-08 10:00:00","order_status":"new"}'),
+        (far + 1, 0, "order_detail", '{"id":"3","order_id":"1"}'),
+    ]
+    rows = [(seq, row, dt.datetime(2024, 3, 8), topic, value) for seq, row, topic, value in values]
+    spark.createDataFrame(rows, "seq long, row_index int, arrival_time timestamp, topic string, value string").write.partitionBy("topic").json(str(tmp_path / "topics"))
+    found = jobs.replay_sales(spark, str(tmp_path / "topics"), str(tmp_path / "out")).current(spark).collect()
+    assert [(r["order_detail_id"], r["order_status"]) for r in found] == [("3", "new")]
+
+
 def test_unusable_messages_are_quarantined(spark, tmp_path):
     # Made-up messages.
     values = [("order", '{"id":"1","create_time":"2024-03-08 10:00:00"}'), ("order", '{"id":"2","create_time":"soon"}'), ("order_detail", '{"id":"3"}'), ("user", '{"id":null}'), ("user", "[oops")]
