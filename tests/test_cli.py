@@ -30,7 +30,7 @@ def test_query_command_runs_a_named_query(spark, sf001, tmp_path):
     from shopflow.__main__ import named_queries
     from shopflow.plans import activity
 
-    assert len(named_queries()) == 37
+    assert len(named_queries()) == 42
     out = str(tmp_path / "dau")
     main(["query", "dau_by_hour", "--data", sf001, "--out", out])
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
