@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import groupby
 
 #: Letters that digits and symbols are used for.
@@ -30,6 +31,8 @@ MOST_COSTS = 500_000
 SHORT = 3
 #: Short tokens read together; longer runs are cut into parts that overlap by half.
 RUN = 48
+#: Short tokens whose letters a worker remembers.
+MOST_PARTS = 50_000
 #: Stands for the space between short tokens that are read together.
 GAP = "\0"
 
@@ -48,17 +51,25 @@ def tokens_of(text: str) -> set[str]:
     return tokens
 
 
+def trigrams(words: dict[str, int] | Counter) -> Counter:
+    """How often each three letters follow each other in counted words; ``^^`` starts a word and ``$`` ends it."""
+    three = Counter()
+    for word, n in words.items():
+        marked = f"^^{word}$"
+        for i in range(2, len(marked)):
+            three[marked[i - 2 : i + 1]] += n
+    return three
+
+
 class CharacterModel:
     """Trigram probabilities of letters in words, interpolated with bigrams and single letters."""
 
-    def __init__(self, words: dict[str, int] | Counter):
-        self.three, self.two, self.one = Counter(), Counter(), Counter()
-        for word, n in words.items():
-            marked = f"^^{word}$"
-            for i in range(2, len(marked)):
-                self.three[marked[i - 2 : i + 1]] += n
-                self.two[marked[i - 1 : i + 1]] += n
-                self.one[marked[i]] += n
+    def __init__(self, words: dict[str, int] | Counter, three: Counter | None = None):
+        """From counted words, or from their ``trigrams``."""
+        self.three, self.two, self.one = trigrams(words) if three is None else three, Counter(), Counter()
+        for gram, n in self.three.items():
+            self.two[gram[1:]] += n
+            self.one[gram[2]] += n
         self.after_two, self.after_one = Counter(), Counter()
         for gram, n in self.three.items():
             self.after_two[gram[:2]] += n
@@ -137,20 +148,29 @@ def without_repeats(letters: str) -> str:
     return "".join(letter for letter, _ in groupby(letters))
 
 
+@lru_cache(MOST_PARTS)
+def _letters_of(part: str) -> str:
+    return without_repeats("".join(filter(str.isalpha, part)))
+
+
 def may_hide(run: str, stems: set[str], lengths: list[int]) -> bool:
     """False if no reading of a run joins tokens to a word that starts with one of the stems.
 
     Stems are without repeated letters; ``lengths`` are theirs.  Runs with
     lookalikes may hide anything.
     """
-    if any(c in LOOKALIKES for c in run):
+    if not LOOKALIKES.keys().isdisjoint(run):
         return True
-    parts = ["".join(filter(str.isalpha, part)) for part in run.split(GAP)]
-    for i in range(len(parts)):
+    # All letters without repeats, and where those of each token start and end among them.
+    letters, places = "", []
+    for own in filter(None, map(_letters_of, run.split(GAP))):
+        start = len(letters) - (letters[-1:] == own[0])
+        letters = letters[:start] + own
+        places.append((start, len(letters)))
+    for (start, end), (following, _) in zip(places, places[1:]):
         # A stem within one token needs no joining, unless a repeated letter follows it.
-        letters, own, following = without_repeats("".join(parts[i:])), without_repeats(parts[i]), "".join(parts[i + 1 :])
-        least = len(own) + (following[:1] != own[-1:])
-        if any(letters[:n] in stems for n in lengths if least <= n <= len(letters)):
+        least = end - start + (following == end)
+        if any(letters[start : start + n] in stems for n in lengths if least <= n <= len(letters) - start):
             return True
     return False
 

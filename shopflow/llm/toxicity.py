@@ -1,54 +1,52 @@
 """Toxicity of whole texts, read through disguises.
 
 Words are restored first (see ``deobfuscate``).  How much more often a word,
-or the start of one, occurs in toxic texts than in clean ones is its evidence;
-a logistic regression reads a text's strongest evidence and its density.
+or the start of one, occurs in toxic texts than in clean ones is its evidence,
+counted over all labelled texts; a logistic regression, fitted on all of them
+too, reads a text's strongest evidence and its density.
 """
 
 from __future__ import annotations
 
-import pickle
-import sys
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import learnable, read_table
-from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, may_hide, plain_words, tokens_of, without_repeats, words_of
+from shopflow.llm.common import checkpointed, learnable, read_table, stored
+from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, may_hide, plain_words, tokens_of, trigrams, without_repeats, words_of
 
-#: Labelled texts to learn from, about; all are used where there are fewer.
-LABELLED_TEXTS = 10_000
 #: Texts that score at least this much are rejected.
 REJECT_FROM = 0.7
 #: Lengths of word starts that carry evidence besides whole words.
 STARTS = (4, 5, 6, 7, 8)
 FOLDS = 4
-#: Tokens whose words a worker remembers; the memory starts afresh beyond it.
+#: What the regression reads of a text (see ``text_features``).
+FEATURES = 5
+#: Tokens whose words a worker remembers, and units that it counts before it hands
+#: the counts on; both start afresh beyond it.
 MOST_TOKENS = 250_000
+_SPELLED = re.compile(f"(?:^|{GAP})[^{GAP}]{GAP}[^{GAP}]{GAP}[^{GAP}](?:{GAP}|$)")
 
 
 def units(word: str) -> list[str]:
     return [word + "$"] + [word[:n] for n in STARTS if len(word) >= n]
 
 
-def weigh_evidence(texts: list[np.ndarray], toxic: np.ndarray, size: int) -> np.ndarray:
-    """For each unit, the log-ratio of how often it occurs in toxic and in clean texts, less its uncertainty.
+def evidence_of(bad: Column, good: Column, n_bad: int, n_good: int) -> Column:
+    """The log-ratio of how often a unit occurs in toxic and in clean texts, less its uncertainty.
 
-    A text is its distinct unit numbers, below ``size``; weak evidence counts as none.
+    ``bad`` and ``good`` count the texts with the unit; weak evidence counts as none.
     """
-    bad, good = (np.bincount(np.concatenate([np.empty(0, np.int64), *(t for t, y in zip(texts, toxic) if y == label)]), minlength=size) for label in (1, 0))
-    n_bad, n_good = int(toxic.sum()), int((1 - toxic).sum())
-    ratio = np.log((bad + 0.1) / (n_bad + 0.2) * (n_good + 1) / (good + n_good / max(1, len(texts)) + 1e-9)) - 1.5 / np.sqrt(np.maximum(bad, 1))
-    return np.where((bad > 1) & (ratio > 0.5), ratio, 0.0)
-
-
-def word_evidence(evidence: dict[str, float], word: str) -> float:
-    return max((evidence.get(u, 0.0) for u in units(word)), default=0.0)
+    ratio = F.log((bad + 0.1) / (n_bad + 0.2) * (n_good + 1) / (good + n_good / max(1, n_bad + n_good) + 1e-9)) - 1.5 / F.sqrt(F.greatest(bad, F.lit(1)))
+    return F.when((bad > 1) & (ratio > 0.5), ratio).otherwise(0.0)
 
 
 def text_features(found: Iterable[float], words: int) -> list[float]:
@@ -57,134 +55,175 @@ def text_features(found: Iterable[float], words: int) -> list[float]:
     return [sum(ranked[:1]), sum(ranked[:3]), sum(ranked) / words**0.5, sum(ranked) / words, float(np.log(words))]
 
 
-def fit_regression(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method, the constant last."""
-    x, weights = np.column_stack([features, np.ones(len(features))]), np.zeros(features.shape[1] + 1)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - labels) + ridge * len(x) * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * len(x) * np.eye(len(weights)), slope)
-    return weights
-
-
 @dataclass
-class ToxicityModel:
-    letters: CharacterModel | None
-    evidence: dict[str, float]
-    center: np.ndarray
-    scale: np.ndarray
-    weights: np.ndarray
-    _toxic_words: dict[str, tuple[str, ...]] = field(default_factory=dict)
+class Evidence:
+    """What is known of each unit: its evidence from all texts, then that from the texts outside each fold."""
+
+    letters: CharacterModel
+    units: dict[str, tuple[float, ...]]
+    _known: dict[str, tuple[tuple[str, tuple[float, ...]], ...]] = field(default_factory=dict)
 
     def __post_init__(self):
-        self._stems = {without_repeats(unit.rstrip("$")) for unit in self.evidence}
+        self._stems = {without_repeats(unit.rstrip("$")) for unit in self.units}
         self._lengths = sorted(set(map(len, self._stems)))
 
-    def _most_toxic(self, token: str) -> tuple[str, ...]:
+    def _of_word(self, word: str) -> tuple[float, ...]:
+        found = [self.units[u] for u in units(word) if u in self.units]
+        return tuple(map(max, *found)) if len(found) > 1 else found[0] if found else ()
+
+    def _most_toxic(self, token: str) -> tuple[tuple[str, tuple[float, ...]], ...]:
         """The words with evidence in what a token may stand for, where they have the most."""
         if GAP in token and not may_hide(token, self._stems, self._lengths):
             return ()
-        strength = lambda words: sum(word_evidence(self.evidence, w) for w in words)
-        best = max(choices_of(token, self.letters), key=strength, default=())
-        return tuple(w for w in best if word_evidence(self.evidence, w))
-
-    def score(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Probability that each whole text is toxic; null counts as empty."""
-        rows, known = [], self._toxic_words
-        for text in texts:
-            tokens = tokens_of(text or "")
-            for token in tokens.difference(known):
-                known[token] = self._most_toxic(token)
-            found = {word for token in tokens for word in known[token]}
-            rows.append(text_features((word_evidence(self.evidence, w) for w in found), len(tokens)))
-            if len(known) > MOST_TOKENS:
-                known.clear()
-        x = np.clip((np.array(rows).reshape(-1, 5) - self.center) / self.scale, -10, 10)
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
-
-
-def train(token_sets: list[list[str]], toxic: list[int]) -> ToxicityModel:
-    """Fit the letters, the evidence and the regression on labelled texts, given as distinct tokens.
-
-    The regression learns from texts whose own labels did not make their
-    evidence.  With one label only, or none, every text gets that label's share.
-    """
-    if len(set(toxic)) < 2:
-        share = (sum(toxic) + 0.5) / (len(toxic) + 1) if toxic else 0.0
-        return ToxicityModel(None, {}, np.zeros(5), np.ones(5), np.array([0, 0, 0, 0, 0, np.log(max(share, 1e-9) / (1 - share))]))
-    letters = CharacterModel(Counter(w for tokens in token_sets for w in plain_words(tokens)))
-    memory = {t: words_of(t, letters) for t in set().union(*token_sets)}
-    # Words and units as numbers; unit 0 stands for none.
-    word_ids = {w: i for i, w in enumerate(dict.fromkeys(w for words in memory.values() for w in words))}
-    unit_ids = {"": 0}
-    table = np.zeros((len(word_ids) + 1, len(STARTS) + 1), np.int64)
-    for word, i in word_ids.items():
-        ids = [unit_ids.setdefault(u, len(unit_ids)) for u in units(word)]
-        table[i, : len(ids)] = ids
-    words = [np.unique(np.array([word_ids[w] for t in tokens for w in memory[t]], np.int64)) for tokens in token_sets]
-    found, labels, sizes = [np.unique(table[w]) for w in words], np.array(toxic), [len(t) for t in token_sets]
-
-    fold, features = np.arange(len(words)) % FOLDS, np.zeros((len(words), 5))
-    for part in range(FOLDS):
-        others = np.flatnonzero(fold != part)
-        by_word = weigh_evidence([found[i] for i in others], labels[others], len(unit_ids))[table].max(axis=1)
-        for i in np.flatnonzero(fold == part):
-            strength = by_word[words[i]]
-            features[i] = text_features(strength[strength > 0].tolist(), sizes[i])
-    # Features that hardly vary say little about texts unlike those learnt from.
-    center, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
-    weight = weigh_evidence(found, labels, len(unit_ids)).tolist()
-    evidence = {unit: weight[i] for unit, i in unit_ids.items() if i and weight[i]}
-    return ToxicityModel(letters, evidence, center, scale, fit_regression((features - center) / scale, labels))
+        ways = [[(w, e) for w in words if (e := self._of_word(w))] for words in choices_of(token, self.letters)]
+        return tuple(max(ways, key=lambda way: sum(e[0] for _, e in way), default=()))
+
+    def features(self, text: str | None, fold: int) -> list[float]:
+        """A text's features by all evidence, then by that from outside its fold."""
+        tokens, known, found = tokens_of(text or ""), self._known, {}
+        for token in tokens.difference(known):
+            words = self._most_toxic(token)
+            # Runs of short tokens hardly ever repeat.
+            if GAP in token:
+                found.update(words)
+            else:
+                known[token] = words
+        for token in tokens:
+            if words := known.get(token):
+                found.update(words)
+        if len(known) > MOST_TOKENS:
+            known.clear()
+        return [x for i in (0, fold + 1) for x in text_features([e[i] for e in found.values() if e[i]], len(tokens))]
+
+
+def learn_letters(texts: DataFrame) -> CharacterModel:
+    """How letters follow each other in the plainly written words of all texts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokens = Counter()
+
+        def grams() -> pd.DataFrame:
+            words = Counter()
+            for token, n in tokens.items():
+                words.update(dict.fromkeys(plain_words([token]), n))
+            tokens.clear()
+            found = trigrams(words)
+            return pd.DataFrame({"gram": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
 
+        for batch in batches:
+            for text in batch["text"]:
+                tokens.update(set(text.lower().split()))
+            if len(tokens) > MOST_TOKENS:
+                yield grams()
+        yield grams()
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = LABELLED_TEXTS) -> ToxicityModel:
-    """Train on about ``most`` labelled texts, chosen by a hash of their key.
+    counted = texts.select("text").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return CharacterModel({}, Counter({r["gram"]: r["n"] for r in counted.collect()}))
 
-    Keys that ``learnable`` holds out, null labels and null texts teach nothing.
-    """
-    usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter(F.col("key").isNotNull() & F.col("toxic").isin(0, 1) & learnable(F.col("key")))
-    share = most / max(most, usable.count())
-    # The sample is bounded by ``most``, so it can go to every task.
-    chosen = F.broadcast(usable.filter(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(1_000_000)) < int(share * 1_000_000)))
-    read = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text is not null").join(chosen, "key")
 
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["key", "toxic"]].assign(tokens=[" ".join(sorted(tokens_of(t))) for t in batch["text"]])
+def learn_evidence(texts: DataFrame) -> tuple[Evidence | None, int, int]:
+    """The evidence in all labelled texts, and how many of them are toxic and clean.
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = sorted(row for batch in batches for row in zip(batch["key"], batch["tokens"], batch["toxic"]))
-        # Texts share most tokens, which are held once.
-        model = train([list(map(sys.intern, tokens.split(" "))) for _, tokens, _ in rows], [int(toxic) for *_, toxic in rows])
-        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+    ``texts`` has (text, fold, toxic).  Each text counts once for every unit of the
+    words it may hold.  Of runs of short tokens those teach that are spelled letter
+    by letter.  There is no evidence where all labels are the same.
+    """
+    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return None, totals.get(1, 0), totals.get(0, 0)
+    letters = texts.sparkSession.sparkContext.broadcast(learn_letters(texts))
 
-    # The sample is fitted in one task, which has more room than Spark's driver.
-    row = read.mapInPandas(shorten, "key long, toxic int, tokens string").repartition(1).mapInPandas(fit, "model binary").first()
-    return pickle.loads(row["model"]) if row else train([], [])
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, tuple[str, ...]] = {}
+        counts = [Counter() for _ in range(2 * FOLDS)]
 
+        def counted() -> Iterator[pd.DataFrame]:
+            for slot, found in enumerate(counts):
+                yield pd.DataFrame({"unit": pd.Series(list(found), dtype=object), "slot": slot, "n": pd.Series(list(found.values()), dtype="int64")})
+                found.clear()
+
+        for batch in batches:
+            for text, fold, toxic in zip(batch["text"], batch["fold"], batch["toxic"]):
+                # Every text has the empty unit, which counts texts.
+                found = {""}
+                for token in tokens_of(text):
+                    if GAP in token and not _SPELLED.search(token):
+                        continue
+                    if (own := known.get(token)) is None:
+                        own = known[token] = tuple({u for w in words_of(token, letters.value) for u in units(w)})
+                    found.update(own)
+                counts[2 * fold + toxic].update(found)
+                if len(known) > MOST_TOKENS:
+                    known.clear()
+            if sum(map(len, counts)) > MOST_TOKENS:
+                yield from counted()
+        yield from counted()
+
+    slots = [F.sum(F.when(F.col("slot") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(2 * FOLDS)]
+    by_unit = texts.mapInPandas(count, "unit string, slot int, n long").groupBy("unit").agg(*slots)
+    # Units of fewer than two toxic texts are no evidence.
+    by_unit = checkpointed(by_unit.filter((sum(F.col(f"n{i}") for i in range(1, 2 * FOLDS, 2)) > 1) | (F.col("unit") == "")))
+    texts_in = by_unit.filter("unit = ''").first()
+    versions = []
+    for left_out in [None, *range(FOLDS)]:
+        bad, good = ([f"n{2 * fold + toxic}" for fold in range(FOLDS) if fold != left_out] for toxic in (1, 0))
+        versions.append(evidence_of(sum(map(F.col, bad)), sum(map(F.col, good)), sum(texts_in[c] for c in bad), sum(texts_in[c] for c in good)))
+    strong = by_unit.filter("unit != ''").select("unit", F.array(*versions).alias("evidence")).filter(F.array_max("evidence") > 0)
+    return Evidence(letters.value, {r["unit"]: tuple(r["evidence"]) for r in strong.collect()}), totals[1], totals[0]
+
+
+def fit_regression(rows: DataFrame) -> Column:
+    """The probability of label 1 as a column over ``all``, from rows of (own, toxic).
+
+    Both ``all`` and ``own`` are arrays of features.
+    """
+    parts = [F.col("own")[i] for i in range(FEATURES)]
+    spread = rows.agg(*(F.avg(p) for p in parts), *(F.stddev_pop(p) for p in parts)).first()
+    # Features that hardly vary say little about texts unlike those learnt from.
+    center, scale = spread[:FEATURES], [max(s, 0.1) for s in spread[FEATURES:]]
+    scaled = lambda name: [F.greatest(F.lit(-10.0), F.least(F.lit(10.0), (F.col(name)[i] - center[i]) / scale[i])) for i in range(FEATURES)]
+    fitted = LogisticRegression(regParam=0.01, standardization=False).fit(rows.select(array_to_vector(F.array(*scaled("own"))).alias("features"), F.col("toxic").cast("double").alias("label")))
+    total = sum((x * float(w) for x, w in zip(scaled("all"), fitted.coefficients)), F.lit(float(fitted.intercept)))
+    return 1 / (1 + F.exp(-total))
 
-def toxicity_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
-    """A column function for the toxicity, 0 to 1, of whole texts; null counts as empty."""
-    shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(shared.value.score(texts), dtype=float)
+def with_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str], key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
+    """Some columns of every row as a struct ``row``, and the ``score``, 0 to 1, of its whole text.
 
-    return toxicity
+    All labelled texts teach, except that keys which ``learnable`` holds out,
+    null labels and null texts teach nothing.  The regression learns from texts
+    whose own labels did not make their evidence; equal texts are left out together.
+    With one label only, or none, every text gets that label's share.
+    """
+    usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter(F.col("key").isNotNull() & F.col("toxic").isin(0, 1) & learnable(F.col("key")))
+    fold = F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int").alias("fold")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), fold).filter("text is not null").join(usable, "key").select("text", "fold", "toxic")
+    evidence, n_bad, n_good = learn_evidence(texts)
+    row = F.struct(*columns).alias("row")
+    if evidence is None:
+        share = (n_bad + 0.5) / (n_bad + n_good + 1) if n_bad + n_good else 1e-9
+        return docs.select(row, F.lit(share).alias("score"))
+    shared = docs.sparkSession.sparkContext.broadcast(evidence)
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, folds in batches:
+            yield pd.Series([shared.value.features(*row) for row in zip(texts, folds)], dtype=object)
+
+    # Texts are read once: what the regression learns from and what it judges are the same rows.
+    read = stored(docs.select(row, F.col(key).alias("key"), F.col(text).isNotNull().alias("filled"), features(F.col(text), fold).alias("features")), "toxicity-features")
+    half = lambda i: F.slice("features", 1 + i * FEATURES, FEATURES)
+    learnt = read.filter("filled").select("key", half(1).alias("own")).join(usable, "key").select("own", "toxic")
+    return read.select("row", half(0).alias("all")).withColumn("score", fit_regression(checkpointed(learnt))).select("row", "score")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, and whether the model could have learnt its label."""
-    docs = read_table(spark, data_dir, "documents")
-    score = toxicity_scorer(spark, learn_toxicity(docs, read_table(spark, data_dir, "labels")))
-    scored = docs.select("doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), score(F.col("text")).alias("score"))
+    scored = with_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ["doc_id"])
+    scored = scored.select("row.doc_id", (~learnable(F.col("row.doc_id"))).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", reject_from: float = REJECT_FROM) -> DataFrame:
     """Keep the rows whose texts score below ``reject_from``, as they are."""
-    score = toxicity_scorer(docs.sparkSession, learn_toxicity(docs, labels, key, text))
-    return docs.filter(score(F.col(text)) < reject_from)
+    return with_toxicity(docs, labels, docs.columns, key, text).filter(F.col("score") < reject_from).select("row.*")
