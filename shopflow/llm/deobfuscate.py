@@ -44,10 +44,14 @@ _TRIPLED = re.compile(r"([^\W\d_])\1\1")
 def tokens_of(text: str) -> set[str]:
     """The distinct lower-case tokens of a text, and its runs of short tokens, joined by ``GAP``."""
     words = text.lower().split()
-    tokens = set(words)
-    for short, run in groupby(words, lambda w: len(w) <= SHORT):
-        if short and len(run := list(run)) > 1:
-            tokens.update(GAP.join(run[i : i + RUN]) for i in range(0, max(1, len(run) - RUN // 2), RUN // 2))
+    tokens, run = set(words), []
+    for word in [*words, " " * (SHORT + 1)]:
+        if len(word) <= SHORT:
+            run.append(word)
+        elif run:
+            if len(run) > 1:
+                tokens.update(GAP.join(run[i : i + RUN]) for i in range(0, max(1, len(run) - RUN // 2), RUN // 2))
+            run = []
     return tokens
 
 
@@ -125,6 +129,8 @@ def choices_of(token: str, model: CharacterModel | None) -> list[tuple[str, ...]
         plain = GAP.join(_DECORATION.sub("", t) for t in token.split(GAP))
         found = readings(plain, model) if model and _readable(plain) else []
         return [] if found[:1] == [plain.replace(GAP, " ")] else [tuple(way.split()) for way in found]
+    if token.isalpha() and not _TRIPLED.search(token):
+        return [(token,)]
     plain = _DECORATION.sub("", token)
     words = LETTERS.findall(plain)
     if words == [plain] and not _TRIPLED.search(plain):
@@ -177,4 +183,4 @@ def may_hide(run: str, stems: set[str], lengths: list[int]) -> bool:
 
 def plain_words(tokens: Iterable[str]) -> set[str]:
     """Words written without a disguise, to learn a character model from."""
-    return {w for t in tokens if GAP not in t for w in LETTERS.findall(_DECORATION.sub("", t)) if not _TRIPLED.search(w)}
+    return {w for t in tokens if GAP not in t for w in ([t] if t.isalpha() else LETTERS.findall(_DECORATION.sub("", t))) if not _TRIPLED.search(w)}

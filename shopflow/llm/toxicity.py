@@ -66,8 +66,12 @@ class Evidence:
     def __post_init__(self):
         self._stems = {without_repeats(unit.rstrip("$")) for unit in self.units}
         self._lengths = sorted(set(map(len, self._stems)))
+        # All units of a word start alike, so most words are ruled out by one look.
+        self._heads = {unit[: STARTS[0]] for unit in self.units}
 
     def _of_word(self, word: str) -> tuple[float, ...]:
+        if (word + "$")[: STARTS[0]] not in self._heads:
+            return ()
         found = [self.units[u] for u in units(word) if u in self.units]
         return tuple(map(max, *found)) if len(found) > 1 else found[0] if found else ()
 
@@ -192,11 +196,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str], key: s
 
     All labelled texts teach, except that keys which ``learnable`` holds out,
     null labels and null texts teach nothing.  The regression learns from texts
-    whose own labels did not make their evidence; equal texts are left out together.
+    whose own labels did not make their evidence.
     With one label only, or none, every text gets that label's share.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter(F.col("key").isNotNull() & F.col("toxic").isin(0, 1) & learnable(F.col("key")))
-    fold = F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int").alias("fold")
+    fold = F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int").alias("fold")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), fold).filter("text is not null").join(usable, "key").select("text", "fold", "toxic")
     evidence, n_bad, n_good = learn_evidence(texts)
     row = F.struct(*columns).alias("row")

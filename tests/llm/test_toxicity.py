@@ -18,3 +18,14 @@ def test_evidence_counts_every_labelled_text(spark):
     assert math.isclose(evidence.units["rottenapple$"][0], ratio(1200))
     assert math.isclose(evidence.units["plum$"][0], ratio(240))
     assert "banana$" not in evidence.units
+
+
+def test_rows_stay_as_they_are(spark):
+    # Made-up texts; the columns bear names that the operator uses itself, and keys are null or repeat.
+    rows = [(i, ("rottenapple " if i % 3 == 0 else "banana ") + "plum fig", float(i), "x") for i in range(90)]
+    rows += [(None, "banana fig", 1.5, "x"), (1, "banana plum fig", 1.0, "x"), (200, None, 2.5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, features string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int")
+    kept = toxicity.without_toxic(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if "rotten" not in (r[1] or ""))
