@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import checkpointed, read_table, stored
+from shopflow.llm.common import read_table, stored
 from shopflow.llm.sketch import GOLDEN, batches_of, mix, poisson_points, shingle_counts
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -36,6 +36,11 @@ PIVOT_ROUNDS = 3
 ROUGH_STEPS = 3
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """A table of ids kept as files, whose size Spark knows: small ones are joined without a shuffle."""
+    return stored(df, "near-duplicates")
+
+
 def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.ndarray:
     """One row of registers per bag of (distinct hashes, multiplicities), none of them empty."""
     sizes = np.array([len(keys) for keys, _ in bags])
@@ -93,6 +98,11 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return float(shared / total) if total else 0.0
 
 
+def bag_of(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a compressed text, and how often each occurs."""
+    return shingle_counts(zstandard.ZstdDecompressor().decompress(packed).decode("utf-8", "surrogatepass"), SHINGLE_WORDS)
+
+
 def in_blocks(pairs: DataFrame) -> DataFrame:
     """The (pivot, node) pairs with the block in which their texts are compared.
 
@@ -112,12 +122,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
     Each text is sent once to every block that needs it, however many pairs it is in.
     """
-    placed = in_blocks(checkpointed(pairs))
+    placed = in_blocks(sized(pairs))
     needed = placed.select("block", "node").union(placed.select("block", "pivot")).distinct().join(texts, "node").toDF("text_node", "text_block", "packed")
 
     def compare(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
-        expand = zstandard.ZstdDecompressor()
-        bags = {n: shingle_counts(expand.decompress(t).decode("utf-8", "surrogatepass"), SHINGLE_WORDS) for n, t in zip(texts["text_node"], texts["packed"])}
+        bags = {n: bag_of(t) for n, t in zip(texts["text_node"], texts["packed"])}
         near = [overlap(bags[a], bags[b]) >= similarity for a, b in zip(pairs["pivot"], pairs["node"])]
         return pairs.loc[near, ["pivot", "node"]]
 
@@ -135,6 +144,7 @@ class Cell:
     root: np.ndarray
     registers: np.ndarray
     hashes: np.ndarray
+    packed: np.ndarray
 
     def agreement(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For some members at a time: the place of the first, their shares of equal registers with
@@ -147,6 +157,27 @@ class Cell:
                 new &= self.own[start : start + step, None] != self.own[None]
             yield start, equal.mean(axis=2, dtype=np.float32), new
 
+    def links(self, likely: float, similarity: float) -> Iterator[tuple[int, int]]:
+        """Pairs of similar texts that join all groups of members which such pairs connect.
+
+        Of pairs that first meet here, those with fewer equal registers than ``likely``
+        are ruled out; the multisets decide on the others, unless both are joined already.
+        """
+        group = np.unique(self.root, return_inverse=True)[1]
+        bags: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for start, share, new in self.agreement():
+            row, other = np.nonzero((share >= likely) & new & (group[start : start + len(share), None] != group[None]))
+            row += start
+            for a, b in zip(row[row > other].tolist(), other[row > other].tolist()):
+                if group[a] == group[b]:
+                    continue
+                for i in (a, b):
+                    if i not in bags:
+                        bags[i] = bag_of(self.packed[i])
+                if overlap(bags[a], bags[b]) >= similarity:
+                    group[group == group[a]] = group[b]
+                    yield int(self.node[a]), int(self.node[b])
+
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[list[Cell]]:
     """The cells of each batch, from rows sorted by cell; one that may go on waits for the next batch."""
@@ -166,8 +197,8 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[list[Cell]]:
 def _cut(rows: pd.DataFrame, starts: np.ndarray) -> list[Cell]:
     sketches = np.frombuffer(b"".join(rows["sketch"].iloc[: starts[-1]]), np.uint8).reshape(-1, REGISTERS + 4 * BANDS)
     registers, hashes = np.ascontiguousarray(sketches[:, :REGISTERS]), np.ascontiguousarray(sketches[:, REGISTERS:]).view("<u4")
-    band, low, high, own, node, root = (rows[c].to_numpy() for c in ("band", "low", "high", "own", "node", "root"))
-    return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j], hashes[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
+    band, low, high, own, node, root, packed = (rows[c].to_numpy() for c in ("band", "low", "high", "own", "node", "root", "packed"))
+    return [Cell(band[i], low[i] != high[i], own[i:j], node[i:j], root[i:j], registers[i:j], hashes[i:j], packed[i:j]) for i, j in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
 def closest_pivots(members: DataFrame, attempt: int) -> DataFrame:
@@ -206,27 +237,22 @@ def _cells_of(members: DataFrame) -> DataFrame:
     return placed.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "band", "node", "root")
 
 
-def likely_pairs(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of members with different roots that share a bucket and may be similar enough, by their registers.
+def remaining_links(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of similar texts that join all members with different roots which share a bucket.
 
+    ``sketches`` has the (node, sketch, packed) of every member, the last its compressed text.
     Each two blocks of a large bucket meet in a cell of their own, so no task
-    holds a whole bucket.  A pair is returned in its first common band only.
+    holds a whole bucket.  Texts are compared where they meet, in their first common
+    band only, and a cell returns fewer pairs than it has members: pairs that only
+    might be similar, of which a large group has very many, are never written.
     """
     # Fewer equal registers than three deviations below the wanted share rule a pair out.
     likely = similarity - 3 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cells in _cells(batches):
-            left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for cell in cells:
-                for start, share, new in cell.agreement():
-                    share[cell.root[start : start + len(share), None] == cell.root[None]] = 0
-                    row, other = np.nonzero((share >= likely) & new)
-                    row, other = row[row + start > other], other[row + start > other]
-                    left.append(cell.node[other])
-                    right.append(cell.node[start + row])
-            a, b = np.concatenate(left), np.concatenate(right)
-            yield pd.DataFrame({"pivot": np.minimum(a, b), "node": np.maximum(a, b)})
+            found = np.array([pair for cell in cells for pair in cell.links(likely, similarity)], np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"pivot": found.min(axis=1), "node": found.max(axis=1)})
 
     placed = _cells_of(members).join(sketches, "node")
     return placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "node").mapInPandas(meet, "pivot long, node long")
@@ -242,7 +268,7 @@ def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     neighbours, then its smaller ones, to the smallest node it knows.  Counts
     and minima are combined before each shuffle, so hubs do no harm.
     """
-    edges, before = checkpointed(links.toDF("a", "b").filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()), None
+    edges, before = sized(links.toDF("a", "b").filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()), None
     while steps is None or steps > 0:
         steps = None if steps is None else steps - 1
         both = edges.union(edges.select("root", "node"))
@@ -250,7 +276,7 @@ def components(links: DataFrame, steps: int | None = None) -> DataFrame:
         large = both.filter("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
         least = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(least, "node")
-        edges = checkpointed(small.select(F.explode(F.array(F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e")).select("e.*").filter("node != root").distinct())
+        edges = sized(small.select(F.explode(F.array(F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e")).select("e.*").filter("node != root").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return edges
@@ -277,13 +303,13 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     digest = F.coalesce(F.md5("text"), F.concat(F.lit("null "), F.col("node").cast("string")))
     signed = stored(chosen.withColumn("digest", digest).mapInPandas(sign, "node long, digest string, bands array<long>, sketch binary"), "signatures")
     firsts = signed.groupBy("digest").agg(F.min("node").alias("first"))
-    copies = checkpointed(signed.select("node", "digest").join(firsts, "digest").filter("node != first").select("node", "first"))
+    copies = sized(signed.select("node", "digest").join(firsts, "digest").filter("node != first").select("node", "first"))
 
     # One text of each set of copies takes part, where it shares a bucket.
     exploded = signed.join(firsts.select(F.col("first").alias("node"), "digest"), ["node", "digest"]).select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = exploded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = checkpointed(exploded.join(shared, "bucket").distinct())
-    nodes = checkpointed(members.select("node").distinct())
+    members = sized(exploded.join(shared, "bucket").distinct())
+    nodes = sized(members.select("node").distinct())
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=3)
@@ -292,16 +318,16 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     small = chosen.filter("text is not null").join(nodes, "node", "left_semi").mapInPandas(shrink, "node long, packed binary")
     texts = stored(small.groupBy("node").agg(F.min("packed").alias("packed")), "candidate-texts")
-    registers = checkpointed(signed.select("node", "sketch").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch")))
+    registers = sized(signed.select("node", "sketch").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("sketch").alias("sketch")))
 
     # Pivots join most of each group; then all that is still apart is compared.
     links, rooted = None, members.withColumn("root", F.col("node"))
     for attempt in range(PIVOT_ROUNDS + 1):
-        pairs = closest_pivots(rooted, attempt) if attempt < PIVOT_ROUNDS else likely_pairs(rooted, registers, similarity)
-        found = checkpointed(_verified(pairs, texts, similarity))
+        found = _verified(closest_pivots(rooted, attempt), texts, similarity) if attempt < PIVOT_ROUNDS else remaining_links(rooted, registers.join(texts, "node"), similarity)
+        found = sized(found)
         links = found if links is None else links.union(found)
         if attempt < PIVOT_ROUNDS:
-            rooted = checkpointed(members.join(components(links, ROUGH_STEPS), "node", "left").withColumn("root", F.coalesce("root", "node")))
+            rooted = sized(members.join(components(links, ROUGH_STEPS), "node", "left").withColumn("root", F.coalesce("root", "node")))
     roots = components(links.union(copies))
     classes = chosen.select("node").distinct().join(roots, "node", "left")
     return classes.select(F.col("node").alias(key), F.coalesce("root", "node").alias("class_id"))
@@ -314,8 +340,8 @@ def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     classes = duplicate_classes(docs, key, text, similarity)
     # Keys that go are fewer than keys that stay.
-    kept = docs.join(checkpointed(classes.filter(F.col(key) != F.col("class_id")).select(key)), key, "left_anti")
-    repeated = checkpointed(kept.groupBy(key).agg(F.count("*").alias("n")).filter((F.col("n") > 1) & F.col(key).isNotNull()).select(key))
+    kept = docs.join(sized(classes.filter(F.col(key) != F.col("class_id")).select(key)), key, "left_anti")
+    repeated = sized(kept.groupBy(key).agg(F.count("*").alias("n")).filter((F.col("n") > 1) & F.col(key).isNotNull()).select(key))
     if not repeated.isEmpty():
         kept = kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key]))
     return kept.select(docs.columns)

@@ -11,6 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shopflow.llm import edit_sketch, exact_search, lang_id, main_text, mixing, near_dedup, packing, token_files, toxicity, url_trust
@@ -56,6 +57,10 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(found.values()))
 
 
+def packed(text):
+    return bytearray(zstandard.ZstdCompressor().compress(text.encode()))
+
+
 def test_pairs_that_share_a_bucket_all_meet(spark):
     texts = []
     for _ in range(3000):
@@ -63,12 +68,26 @@ def test_pairs_that_share_a_bucket_all_meet(spark):
         texts += [" ".join(words), " ".join([*words[:-2], "edited", "end"])]
     keys, sketch = near_dedup.sketches(texts)
     members = spark.createDataFrame([(i, b, int(k), i) for i, row in enumerate(keys) for b, k in enumerate(row)], "node long, band int, bucket long, root long")
-    sketches = spark.createDataFrame([(i, bytearray(s)) for i, s in enumerate(sketch)], "node long, sketch binary")
-    found = near_dedup.likely_pairs(members, sketches, 0.8).collect()
+    sketches = spark.createDataFrame([(i, bytearray(s), packed(t)) for i, (s, t) in enumerate(zip(sketch, texts))], "node long, sketch binary, packed binary")
+    found = near_dedup.remaining_links(members, sketches, 0.8).collect()
     want = [(i, i + 1) for i in range(0, len(texts), 2) if (keys[i] == keys[i + 1]).any()]
     assert sorted(map(tuple, found)) == want
 
 
+def test_links_of_a_group_grow_with_its_members_not_their_pairs(spark):
+    # 300 copies of one made-up text, each with another last word.
+    text = prose(80)
+    texts = [f"{text} last{i}" for i in range(300)]
+    keys, sketch = near_dedup.sketches(texts)
+    members = spark.createDataFrame([(i, 0, 5, i) for i in range(len(texts))], "node long, band int, bucket long, root long")
+    # All of them share the first band.
+    same = [s[: near_dedup.REGISTERS] + sketch[0][near_dedup.REGISTERS :] for s in sketch]
+    sketches = spark.createDataFrame([(i, bytearray(s), packed(t)) for i, (s, t) in enumerate(zip(same, texts))], "node long, sketch binary, packed binary")
+    links = near_dedup.remaining_links(members, sketches, 0.8)
+    assert links.count() == len(texts) - 1
+    assert {r["root"] for r in near_dedup.components(links).collect()} == {0}
+
+
 def test_large_buckets_meet_all_groups(spark, monkeypatch):
     # One bucket: a group of 60 that is joined, and 12 others; every pair of different groups meets once.
     monkeypatch.setattr(near_dedup, "BLOCK", 10)
