@@ -26,8 +26,8 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE, EXAMPLE_CHARS = 400, 300
 ROWS, DIMENSIONS, ORDERS = 1 << 15, 16, (2, 3, 4)
 _LETTER = re.compile(r"[^\W\d_]")
-#: Bytes whose n-grams are looked up at once.
-_BLOCK = 1 << 20
+#: Bytes whose n-grams are looked up at once; each takes about 200 bytes of memory.
+_BLOCK = 1 << 16
 
 
 def subwords(data: np.ndarray) -> np.ndarray:
