@@ -120,6 +120,11 @@ def readings(token: str, model: CharacterModel) -> list[str]:
     return list(dict.fromkeys(word.strip() for _, word in sorted(ended, reverse=True)))[:READINGS]
 
 
+def is_plain(token: str) -> bool:
+    """Whether a token is a word written without a disguise."""
+    return token.isalpha() and not _TRIPLED.search(token)
+
+
 def choices_of(token: str, model: CharacterModel | None) -> list[tuple[str, ...]]:
     """What a token may stand for: words written plainly, and readings of a disguise.
 
@@ -129,7 +134,7 @@ def choices_of(token: str, model: CharacterModel | None) -> list[tuple[str, ...]
         plain = GAP.join(_DECORATION.sub("", t) for t in token.split(GAP))
         found = readings(plain, model) if model and _readable(plain) else []
         return [] if found[:1] == [plain.replace(GAP, " ")] else [tuple(way.split()) for way in found]
-    if token.isalpha() and not _TRIPLED.search(token):
+    if is_plain(token):
         return [(token,)]
     plain = _DECORATION.sub("", token)
     words = LETTERS.findall(plain)

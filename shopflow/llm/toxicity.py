@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.common import checkpointed, learnable, read_table, stored
-from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, may_hide, plain_words, tokens_of, trigrams, without_repeats, words_of
+from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, is_plain, may_hide, plain_words, tokens_of, trigrams, without_repeats, words_of
 
 #: Texts that score at least this much are rejected.
 REJECT_FROM = 0.7
@@ -32,7 +32,7 @@ FOLDS = 4
 FEATURES = 5
 #: Tokens whose words a worker remembers, and units that it counts before it hands
 #: the counts on; both start afresh beyond it.
-MOST_TOKENS = 250_000
+MOST_TOKENS = 150_000
 _SPELLED = re.compile(f"(?:^|{GAP})[^{GAP}]{GAP}[^{GAP}]{GAP}[^{GAP}](?:{GAP}|$)")
 
 
@@ -62,6 +62,7 @@ class Evidence:
     letters: CharacterModel
     units: dict[str, tuple[float, ...]]
     _known: dict[str, tuple[tuple[str, tuple[float, ...]], ...]] = field(default_factory=dict)
+    _harmless: set[str] = field(default_factory=set)
 
     def __post_init__(self):
         self._stems = {without_repeats(unit.rstrip("$")) for unit in self.units}
@@ -77,6 +78,8 @@ class Evidence:
 
     def _most_toxic(self, token: str) -> tuple[tuple[str, tuple[float, ...]], ...]:
         """The words with evidence in what a token may stand for, where they have the most."""
+        if is_plain(token):
+            return ((token, found),) if (found := self._of_word(token)) else ()
         if GAP in token and not may_hide(token, self._stems, self._lengths):
             return ()
         ways = [[(w, e) for w in words if (e := self._of_word(w))] for words in choices_of(token, self.letters)]
@@ -85,18 +88,19 @@ class Evidence:
     def features(self, text: str | None, fold: int) -> list[float]:
         """A text's features by all evidence, then by that from outside its fold."""
         tokens, known, found = tokens_of(text or ""), self._known, {}
-        for token in tokens.difference(known):
-            words = self._most_toxic(token)
-            # Runs of short tokens hardly ever repeat.
-            if GAP in token:
-                found.update(words)
-            else:
-                known[token] = words
-        for token in tokens:
-            if words := known.get(token):
-                found.update(words)
-        if len(known) > MOST_TOKENS:
+        for token in tokens - self._harmless:
+            if (words := known.get(token)) is None:
+                words = self._most_toxic(token)
+                # Runs of short tokens hardly ever repeat.
+                if GAP not in token:
+                    if words:
+                        known[token] = words
+                    else:
+                        self._harmless.add(token)
+            found.update(words)
+        if len(known) + len(self._harmless) > MOST_TOKENS:
             known.clear()
+            self._harmless.clear()
         return [x for i in (0, fold + 1) for x in text_features([e[i] for e in found.values() if e[i]], len(tokens))]
 
 
@@ -125,17 +129,19 @@ def learn_letters(texts: DataFrame) -> CharacterModel:
     return CharacterModel({}, Counter({r["gram"]: r["n"] for r in counted.collect()}))
 
 
-def learn_evidence(texts: DataFrame) -> tuple[Evidence | None, int, int]:
+def learn_evidence(texts: DataFrame, plain: DataFrame | None = None) -> tuple[Evidence | None, int, int]:
     """The evidence in all labelled texts, and how many of them are toxic and clean.
 
     ``texts`` has (text, fold, toxic).  Each text counts once for every unit of the
     words it may hold.  Of runs of short tokens those teach that are spelled letter
     by letter.  There is no evidence where all labels are the same.
+    Letters are learnt from the texts in ``plain``, if given: they need no labels, so
+    these texts need not be shuffled to find any.
     """
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return None, totals.get(1, 0), totals.get(0, 0)
-    letters = texts.sparkSession.sparkContext.broadcast(learn_letters(texts))
+    letters = texts.sparkSession.sparkContext.broadcast(learn_letters(texts if plain is None else plain))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[str, ...]] = {}
@@ -154,7 +160,7 @@ def learn_evidence(texts: DataFrame) -> tuple[Evidence | None, int, int]:
                     if GAP in token and not _SPELLED.search(token):
                         continue
                     if (own := known.get(token)) is None:
-                        own = known[token] = tuple({u for w in words_of(token, letters.value) for u in units(w)})
+                        own = known[token] = tuple(units(token) if is_plain(token) else {u for w in words_of(token, letters.value) for u in units(w)})
                     found.update(own)
                 counts[2 * fold + toxic].update(found)
                 if len(known) > MOST_TOKENS:
@@ -202,7 +208,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str], key: s
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter(F.col("key").isNotNull() & F.col("toxic").isin(0, 1) & learnable(F.col("key")))
     fold = F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int").alias("fold")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), fold).filter("text is not null").join(usable, "key").select("text", "fold", "toxic")
-    evidence, n_bad, n_good = learn_evidence(texts)
+    evidence, n_bad, n_good = learn_evidence(texts, docs.filter(learnable(F.col(key)) & F.col(text).isNotNull()).select(F.col(text).alias("text")))
     row = F.struct(*columns).alias("row")
     if evidence is None:
         share = (n_bad + 0.5) / (n_bad + n_good + 1) if n_bad + n_good else 1e-9

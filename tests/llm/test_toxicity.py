@@ -29,3 +29,18 @@ def test_rows_stay_as_they_are(spark):
     kept = toxicity.without_toxic(docs, labels)
     assert kept.columns == docs.columns
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str(r) for r in rows if "rotten" not in (r[1] or ""))
+
+
+def test_letters_are_learnt_without_looking_for_labels(spark, monkeypatch):
+    # Whole texts would be shuffled once more for that.
+    plans, learn = [], toxicity.learn_letters
+
+    def seen(texts):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return learn(texts)
+
+    monkeypatch.setattr(toxicity, "learn_letters", seen)
+    docs = spark.createDataFrame([(i, "rottenapple" if i % 3 == 0 else "banana") for i in range(30)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(30)], "doc_id long, toxic int")
+    toxicity.with_toxicity(docs, labels, ["doc_id"])
+    assert len(plans) == 1 and "Join" not in plans[0]
