@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
+
 #: Letters that digits and symbols are used for.
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -38,6 +40,8 @@ GAP = "\0"
 
 LETTERS = re.compile(r"[^\W\d_]+")
 _DECORATION = re.compile(r"([^\w\s])\1\1+|[.,;:?!\"'()\[\]{}»«]+$|^[\"'(\[{»«¿]+")
+#: Punctuation that ``_DECORATION`` drops after a word.
+_ENDINGS = ".,;:?!\"'()[]{}»«"
 _TRIPLED = re.compile(r"([^\W\d_])\1\1")
 
 
@@ -57,12 +61,18 @@ def tokens_of(text: str) -> set[str]:
 
 def trigrams(words: dict[str, int] | Counter) -> Counter:
     """How often each three letters follow each other in counted words; ``^^`` starts a word and ``$`` ends it."""
-    three = Counter()
-    for word, n in words.items():
-        marked = f"^^{word}$"
-        for i in range(2, len(marked)):
-            three[marked[i - 2 : i + 1]] += n
-    return three
+    if not words:
+        return Counter()
+    # Three code points of 21 bits make one number.
+    letters = np.frombuffer("".join(f"^^{word}$" for word in words).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 3
+    within = np.ones(len(letters), dtype=bool)
+    ends = np.cumsum(lengths)
+    within[ends - 1] = within[ends - 2] = False
+    grams = (letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[within[:-2]]
+    found, where = np.unique(grams, return_inverse=True)
+    counts = np.bincount(where, np.repeat(np.fromiter(words.values(), np.int64, len(words)), lengths - 2))
+    return Counter({"".join(chr(gram >> by & 0x1FFFFF) for by in (42, 21, 0)): int(n) for gram, n in zip(found.tolist(), counts)})
 
 
 class CharacterModel:
@@ -120,9 +130,10 @@ def readings(token: str, model: CharacterModel) -> list[str]:
     return list(dict.fromkeys(word.strip() for _, word in sorted(ended, reverse=True)))[:READINGS]
 
 
-def is_plain(token: str) -> bool:
-    """Whether a token is a word written without a disguise."""
-    return token.isalpha() and not _TRIPLED.search(token)
+def plain_word(token: str) -> str | None:
+    """The word that a token is if written without a disguise, less punctuation after it."""
+    word = token.rstrip(_ENDINGS)
+    return word if word.isalpha() and not _TRIPLED.search(word) else None
 
 
 def choices_of(token: str, model: CharacterModel | None) -> list[tuple[str, ...]]:
@@ -134,8 +145,8 @@ def choices_of(token: str, model: CharacterModel | None) -> list[tuple[str, ...]
         plain = GAP.join(_DECORATION.sub("", t) for t in token.split(GAP))
         found = readings(plain, model) if model and _readable(plain) else []
         return [] if found[:1] == [plain.replace(GAP, " ")] else [tuple(way.split()) for way in found]
-    if is_plain(token):
-        return [(token,)]
+    if word := plain_word(token):
+        return [(word,)]
     plain = _DECORATION.sub("", token)
     words = LETTERS.findall(plain)
     if words == [plain] and not _TRIPLED.search(plain):

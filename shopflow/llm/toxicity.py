@@ -20,8 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.common import checkpointed, learnable, read_table, stored
-from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, is_plain, may_hide, plain_words, tokens_of, trigrams, without_repeats, words_of
+from shopflow.llm.common import checkpointed, learnable, possibly_in, read_table, stored
+from shopflow.llm.deobfuscate import GAP, CharacterModel, choices_of, may_hide, plain_word, plain_words, tokens_of, trigrams, without_repeats, words_of
 
 #: Texts that score at least this much are rejected.
 REJECT_FROM = 0.7
@@ -78,8 +78,8 @@ class Evidence:
 
     def _most_toxic(self, token: str) -> tuple[tuple[str, tuple[float, ...]], ...]:
         """The words with evidence in what a token may stand for, where they have the most."""
-        if is_plain(token):
-            return ((token, found),) if (found := self._of_word(token)) else ()
+        if word := plain_word(token):
+            return ((word, found),) if (found := self._of_word(word)) else ()
         if GAP in token and not may_hide(token, self._stems, self._lengths):
             return ()
         ways = [[(w, e) for w in words if (e := self._of_word(w))] for words in choices_of(token, self.letters)]
@@ -113,7 +113,8 @@ def learn_letters(texts: DataFrame) -> CharacterModel:
         def grams() -> pd.DataFrame:
             words = Counter()
             for token, n in tokens.items():
-                words.update(dict.fromkeys(plain_words([token]), n))
+                for word in (plain,) if (plain := plain_word(token)) else plain_words([token]):
+                    words[word] += n
             tokens.clear()
             found = trigrams(words)
             return pd.DataFrame({"gram": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
@@ -132,13 +133,16 @@ def learn_letters(texts: DataFrame) -> CharacterModel:
 def learn_evidence(texts: DataFrame, plain: DataFrame | None = None) -> tuple[Evidence | None, int, int]:
     """The evidence in all labelled texts, and how many of them are toxic and clean.
 
-    ``texts`` has (text, fold, toxic).  Each text counts once for every unit of the
-    words it may hold.  Of runs of short tokens those teach that are spelled letter
-    by letter.  There is no evidence where all labels are the same.
+    ``texts`` has (text, fold, toxic), and may have ``times``: how often a text counts,
+    below zero to take back what another row counts.  Without it each counts once,
+    for every unit of the words it may hold.  Of runs of short tokens those teach that
+    are spelled letter by letter.  There is no evidence where all labels are the same.
     Letters are learnt from the texts in ``plain``, if given: they need no labels, so
     these texts need not be shuffled to find any.
     """
-    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if "times" not in texts.columns:
+        texts = texts.withColumn("times", F.lit(1).cast("long"))
+    totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.sum("times").alias("n")).collect() if r["n"]}
     if len(totals) < 2:
         return None, totals.get(1, 0), totals.get(0, 0)
     letters = texts.sparkSession.sparkContext.broadcast(learn_letters(texts if plain is None else plain))
@@ -152,19 +156,30 @@ def learn_evidence(texts: DataFrame, plain: DataFrame | None = None) -> tuple[Ev
                 yield pd.DataFrame({"unit": pd.Series(list(found), dtype=object), "slot": slot, "n": pd.Series(list(found.values()), dtype="int64")})
                 found.clear()
 
+        def units_in(text: str) -> set[str]:
+            # Every text has the empty unit, which counts texts.
+            found = {""}
+            for token in tokens_of(text):
+                if GAP in token and not _SPELLED.search(token):
+                    continue
+                if (own := known.get(token)) is None:
+                    own = known[token] = tuple(units(word) if (word := plain_word(token)) else {u for w in words_of(token, letters.value) for u in units(w)})
+                found.update(own)
+            if len(known) > MOST_TOKENS:
+                known.clear()
+            return found
+
+        last, found = None, set()
         for batch in batches:
-            for text, fold, toxic in zip(batch["text"], batch["fold"], batch["toxic"]):
-                # Every text has the empty unit, which counts texts.
-                found = {""}
-                for token in tokens_of(text):
-                    if GAP in token and not _SPELLED.search(token):
-                        continue
-                    if (own := known.get(token)) is None:
-                        own = known[token] = tuple(units(token) if is_plain(token) else {u for w in words_of(token, letters.value) for u in units(w)})
-                    found.update(own)
-                counts[2 * fold + toxic].update(found)
-                if len(known) > MOST_TOKENS:
-                    known.clear()
+            for text, fold, toxic, times in zip(batch["text"], batch["fold"], batch["toxic"], batch["times"]):
+                if text != last:
+                    last, found = text, units_in(text)
+                slot = counts[2 * fold + toxic]
+                if times == 1:
+                    slot.update(found)
+                else:
+                    for unit in found:
+                        slot[unit] += times
             if sum(map(len, counts)) > MOST_TOKENS:
                 yield from counted()
         yield from counted()
@@ -182,6 +197,23 @@ def learn_evidence(texts: DataFrame, plain: DataFrame | None = None) -> tuple[Ev
     return Evidence(letters.value, {r["unit"]: tuple(r["evidence"]) for r in strong.collect()}), totals[1], totals[0]
 
 
+def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """What ``learn_evidence`` reads, from texts (key, text, fold) and their labels (key, toxic).
+
+    Most labels say clean.  So every text that a bitmap of their keys holds counts as
+    clean where it is read.  Only texts of which that is wrong are shuffled to correct
+    it: toxic ones, those with several labels, and the few that the bitmap holds by chance.
+    """
+    given = labels.groupBy("key").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    taken = possibly_in(given.filter("good > 0"), "key")
+    wrong = texts.select("key", taken.cast("long").alias("taken")).join(given, "key", "left")
+    wrong = wrong.select("key", F.coalesce("bad", F.lit(0)).alias("bad"), (F.coalesce("good", F.lit(0)) - F.col("taken")).alias("good"))
+    wrong = checkpointed(wrong.filter("bad != 0 or good != 0").distinct())
+    toxic, clean = (F.struct(F.lit(i).alias("toxic"), F.col(n).alias("times")) for i, n in ((1, "bad"), (0, "good")))
+    corrected = texts.filter(possibly_in(wrong, "key")).join(wrong, "key").select("text", "fold", F.inline(F.array(toxic, clean))).filter("times != 0")
+    return texts.filter(taken).select("text", "fold", F.lit(0).alias("toxic"), F.lit(1).cast("long").alias("times")).unionByName(corrected)
+
+
 def fit_regression(rows: DataFrame) -> Column:
     """The probability of label 1 as a column over ``all``, from rows of (own, toxic).
 
@@ -207,8 +239,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str], key: s
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).filter(F.col("key").isNotNull() & F.col("toxic").isin(0, 1) & learnable(F.col("key")))
     fold = F.pmod(F.xxhash64(key), F.lit(FOLDS)).cast("int").alias("fold")
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), fold).filter("text is not null").join(usable, "key").select("text", "fold", "toxic")
-    evidence, n_bad, n_good = learn_evidence(texts, docs.filter(learnable(F.col(key)) & F.col(text).isNotNull()).select(F.col(text).alias("text")))
+    texts = docs.filter(learnable(F.col(key)) & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), fold)
+    evidence, n_bad, n_good = learn_evidence(labelled_texts(texts, usable), texts.select("text"))
     row = F.struct(*columns).alias("row")
     if evidence is None:
         share = (n_bad + 0.5) / (n_bad + n_good + 1) if n_bad + n_good else 1e-9

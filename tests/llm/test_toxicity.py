@@ -2,7 +2,10 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from shopflow.llm import toxicity
+from shopflow.llm.common import possibly_in
 
 
 def test_evidence_counts_every_labelled_text(spark):
@@ -44,3 +47,28 @@ def test_letters_are_learnt_without_looking_for_labels(spark, monkeypatch):
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(30)], "doc_id long, toxic int")
     toxicity.with_toxicity(docs, labels, ["doc_id"])
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_only_texts_that_are_not_clean_are_shuffled(spark):
+    # Made-up texts with toxic, repeated, contradictory and missing labels, and keys that repeat.
+    rows = [(i, f"text {i}", i % 4) for i in range(60)] + [(7, "another 7", 3), (10, "another 10", 2)]
+    texts = spark.createDataFrame(rows, "key long, text string, fold int")
+    given = [(i, int(i % 10 == 0)) for i in range(58)] + [(7, 0), (7, 1), (20, 1), (99, 1)]
+    labels = spark.createDataFrame(given, "key long, toxic int")
+
+    def counted(found):
+        return {tuple(r)[:3]: r["n"] for r in found.groupBy("text", "fold", "toxic").agg(F.sum("times").alias("n")).filter("n != 0").collect()}
+
+    found = toxicity.labelled_texts(texts, labels)
+    joined = texts.join(labels, "key").select("text", "fold", "toxic", F.lit(1).alias("times"))
+    assert counted(found) == counted(joined)
+    # Seven toxic texts, and two whose key has two clean labels.
+    assert found.filter("times != 1 or toxic = 1").select("text").distinct().count() == 9
+    few = labels.filter("key < 9")
+    assert counted(toxicity.labelled_texts(texts, few)) == counted(joined.join(texts.filter("key < 9").select("text"), "text"))
+
+
+def test_keys_are_found_in_a_bitmap(spark):
+    keys = spark.range(0, 3000, 3).toDF("key")
+    found = {r["key"] for r in spark.range(3000).toDF("key").filter(possibly_in(keys, "key")).collect()}
+    assert found >= set(range(0, 3000, 3)) and len(found) < 1010
